@@ -71,6 +71,7 @@ def lookup_as_of(
     arrival: str | None = None,
     version_arrival: str | None = None,
     null_safe: bool = True,
+    missing: object = UNKNOWN,
 ) -> DataFrame:
     """Left as-of join: the key of the version with the greatest start time
     not after ``at`` (and, with arrivals, landed by the child's arrival day).
@@ -124,7 +125,9 @@ def lookup_as_of(
         else:
             ok = lambda x: x["u"] <= t
         best = F.array_max(F.filter(cands, ok))
-        return F.coalesce(best["s"], F.lit(UNKNOWN).cast("bigint"))
+        if missing is None:
+            return best["s"]
+        return F.coalesce(best["s"], F.lit(missing).cast("bigint"))
 
     def key_eq(left: Column, right: Column) -> Column:
         return left.eqNullSafe(right) if null_safe else left == right

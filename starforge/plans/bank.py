@@ -476,9 +476,16 @@ def backfill(
     running it again on the same input leaves every table unchanged apart
     from sys_created_time. Returns table name -> path.
     """
+    return build_tables(spark, logs, root, needed(tables or TABLES), load_time)
+
+
+def build_tables(
+    spark: SparkSession, logs: BankLogs, root: str, names: list[str], load_time: Column | None = None
+) -> dict[str, str]:
+    """Loads exactly the named tables, in the order given; parents are read from root."""
     lt = load_time if load_time is not None else audit_timestamp()
     out = {}
-    for name in needed(tables or TABLES):
+    for name in names:
         path = table_path(root, name)
         replace_table(spark, build_table(spark, logs, root, name, lt), path)
         out[name] = path

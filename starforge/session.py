@@ -9,13 +9,20 @@ what another run wrote.
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the session names; raises when unset."""
+    """The shared checkpoint folder the session names.
+
+    When the session names none and runs in local mode (a laptop or a test),
+    a fresh folder under the system temp dir is set as its checkpoint dir; on
+    a cluster an unset folder raises, since only a shared one survives the
+    loss of an executor.
+    """
     root = None
     try:
         root = spark.sparkContext.getCheckpointDir()
@@ -23,6 +30,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if root:
+            spark.sparkContext.setCheckpointDir(root)
+    if not root and spark.conf.get("spark.master", "").startswith("local"):
+        root = tempfile.mkdtemp(prefix="starforge-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"

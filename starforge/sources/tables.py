@@ -28,20 +28,32 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def read_table(spark: SparkSession, path: str, schema: str | T.StructType | None = None) -> DataFrame:
+def read_table(
+    spark: SparkSession,
+    path: str,
+    schema: str | T.StructType | None = None,
+    text_partitions: Sequence[str] = ("sys_partition", "ymd"),
+) -> DataFrame:
     """The current content of a stored table; with a schema, only its columns.
 
-    Partition columns declared as strings stay strings (20240105 is not read
-    back as a number).
+    Without a schema, partition columns named in ``text_partitions`` are read
+    as strings, so labels such as 20240105 stay text instead of being inferred
+    as numbers.
     """
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(path)
-    if schema is not None:
-        names = schema.fieldNames() if isinstance(schema, T.StructType) else spark.createDataFrame([], schema).columns
-        df = df.select(*names)
-    return df
+    if schema is None:
+        inferred = spark.read.parquet(path).schema
+        if any(f.name in text_partitions for f in inferred.fields):
+            schema = T.StructType(
+                [
+                    T.StructField(f.name, T.StringType(), True) if f.name in text_partitions else f
+                    for f in inferred.fields
+                ]
+            )
+            return spark.read.schema(schema).parquet(path)
+        return spark.read.parquet(path)
+    df = spark.read.schema(schema).parquet(path)
+    names = schema.fieldNames() if isinstance(schema, T.StructType) else spark.createDataFrame([], schema).columns
+    return df.select(*names)
 
 
 def read_partition(
