@@ -103,7 +103,7 @@ def compress_consecutive(
     values differ (null-safe) from the previous row's, plus the batch's first
     and last rows. A, B, A, C keeps all four.
     """
-    w = Window.partitionBy(*keys, batch).orderBy(F.col(time).asc_nulls_first())
+    w = Window.partitionBy(*keys, batch).orderBy(F.col(time).asc_nulls_last())
     state = F.struct(*[F.col(c) for c in tracked])
     prev = F.lag(state).over(w)
     nxt = F.lead(F.lit(1)).over(w)
@@ -118,5 +118,5 @@ def with_validity(
 
     valid_to is NULL for the key's last version. NULL keys form one key.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(time).asc_nulls_first())
+    w = Window.partitionBy(*keys).orderBy(F.col(time).asc_nulls_last())
     return df.withColumn(valid_from, F.col(time)).withColumn(valid_to, F.lead(time).over(w))

@@ -53,7 +53,7 @@ def scd2(
     last version is current. ``extra`` columns ride along after the system
     columns.
     """
-    w = Window.partitionBy(*key).orderBy(F.col(time).asc_nulls_first())
+    w = Window.partitionBy(*key).orderBy(F.col(time).asc_nulls_last())
     nxt = F.lead(time).over(w)
     is_current, valid_to = open_interval_flag(nxt)
     keyed = versions.select(

@@ -142,9 +142,10 @@ WITH r AS ({ACCOUNT_ROWS_ONCE_SQL}),
 f AS (
   SELECT *,
     lag(account_status_code) OVER w AS p1, lag(account_type_code) OVER w AS p2, lag(customer_id) OVER w AS p3,
-    row_number() OVER w AS rn, row_number() OVER (PARTITION BY account_number, ymd ORDER BY updated_time DESC) AS last_rn
+    row_number() OVER w AS rn,
+    row_number() OVER (PARTITION BY account_number, ymd ORDER BY updated_time DESC NULLS FIRST) AS last_rn
   FROM r
-  WINDOW w AS (PARTITION BY account_number, ymd ORDER BY updated_time))
+  WINDOW w AS (PARTITION BY account_number, ymd ORDER BY updated_time NULLS LAST))
 SELECT account_number, account_status_code, account_type_code, customer_id, current_balance, updated_time, ymd
 FROM f
 WHERE rn = 1 OR last_rn = 1
