@@ -422,11 +422,11 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str) -> None:
     partition overwrite.
     """
     if not _exists(spark, path):
-        df.write.partitionBy("sys_partition").parquet(path)
+        df.hint("rebalance", "sys_partition").write.partitionBy("sys_partition").parquet(path)
         return
     before = {r[0] for r in read_table(spark, path).select("sys_partition").distinct().collect()}
     staged = df.checkpoint(eager=True)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("sys_partition").parquet(path)
+    staged.hint("rebalance", "sys_partition").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("sys_partition").parquet(path)
     after = {r[0] for r in staged.select("sys_partition").distinct().collect()}
     schema = read_table(spark, path).schema
     drop_partitions(spark, path, schema, "sys_partition", sorted(before - after))

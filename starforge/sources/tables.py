@@ -77,9 +77,15 @@ def _staged(df: DataFrame) -> DataFrame:
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Replaces exactly the partitions present in df; all others stay intact."""
+    """Replaces exactly the partitions present in df; all others stay intact.
+
+    Rows are rebalanced on the partition column first, so each partition is
+    written by few tasks (AQE still splits a large one) instead of every task
+    writing a small file into every partition.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
@@ -88,7 +94,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
 
 def append(df: DataFrame, path: str, partition_col: str) -> None:
     """Inserts rows into their partitions with no key lookup."""
-    df.write.mode("append").partitionBy(partition_col).parquet(path)
+    df.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
 
 
 def drop_partitions(spark: SparkSession, path: str, schema: T.StructType, partition_col: str, values: Sequence[str]) -> None:
