@@ -168,9 +168,11 @@ def upsert(
     in_touched = stored.join(F.broadcast(touched), partition_col, "left_semi")
     kept = in_touched.join(keys, _null_safe(in_touched, keys, k), "left_anti")
     content = _staged(kept.unionByName(batch))
+    # Partition labels (one per day) are few; list them before the old files go.
+    left = [r[0] for r in moved.distinct().collect()]
     overwrite_partitions(content, path, partition_col)
     live = {r[0] for r in content.select(partition_col).distinct().collect()}
-    gone = [r[0] for r in moved.distinct().collect() if r[0] not in live]
+    gone = [v for v in left if v not in live]
     drop_partitions(spark, path, schema, partition_col, gone)
     return batch
 
@@ -202,3 +204,8 @@ def compact(
         .drop("__n", "__b")
     )
     overwrite_partitions(_staged(spread), path, partition_col)
+
+
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The data files a table's reads touch (Spark's own file index, no listing of our own)."""
+    return list(spark.read.parquet(path).inputFiles())
