@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from starforge.functions.keys import partition_label
 from starforge.operators.changes import precombine_latest
 from starforge.plans.bank import LOG_SCHEMAS
+from starforge.plans.bank_sql import CLOSING_BALANCES_SQL
 from starforge.plans.logs import read_log
 from starforge.session import run_folder
 from starforge.sources.readers import Source, read, read_date_range
 from starforge.sources.sinks import Sink, write
-from starforge.sources.tables import append, compact, data_files, read_table, upsert
+from starforge.sources.tables import append, compact, data_files, overwrite_partitions, read_table, upsert
 
 # How each text format writes and reads zone-less millisecond times.
 TIME_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSS"}
@@ -219,3 +220,31 @@ FROM ({ADDRESS_UPSERT_SQL})
 DAILY_APPENDS_SQL = "SELECT *, strftime(transaction_timestamp, '%Y%m%d') AS sys_partition FROM transaction_log"
 
 COMPACTED_SQL = "SELECT * FROM transaction_log"
+
+
+def snapshot_days_overwritten(spark: SparkSession, folder: str, days: tuple[str, ...] = ("20240330", "20240331")) -> DataFrame:
+    """The closing snapshot written by day, then a batch for ``days`` overwritten by partition.
+
+    The batch holds those days' rows of even account numbers with the
+    balance cleared; every other day's partition must come back untouched.
+    """
+    from starforge.plans import warehouse
+
+    cols = ["account_number", "date_str", "closing_balance", "sys_partition"]
+    snap = warehouse.closing_balance_snapshot(spark, folder).select(*cols)
+    path = f"{run_folder(spark, 'dynamic')}/closing"
+    write(snap, Sink("parquet", path, mode="error", partition_by=["sys_partition"]))
+    batch = snap.where(F.col("sys_partition").isin(list(days)) & (F.col("account_number") % 2 == 0)).withColumn(
+        "closing_balance", F.lit(None).cast("double")
+    )
+    overwrite_partitions(batch, path, "sys_partition")
+    return read_table(spark, path).select(*cols)
+
+SNAPSHOT_DAYS_OVERWRITTEN_SQL = f"""
+WITH s AS ({CLOSING_BALANCES_SQL})
+SELECT account_number, date_str, closing_balance, sys_partition FROM s
+WHERE sys_partition NOT IN ('20240330', '20240331')
+UNION ALL
+SELECT account_number, date_str, CAST(NULL AS DOUBLE), sys_partition FROM s
+WHERE sys_partition IN ('20240330', '20240331') AND account_number % 2 = 0
+"""

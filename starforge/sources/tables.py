@@ -177,6 +177,24 @@ def upsert(
     return batch
 
 
+def replace_rows(spark: SparkSession, rows: DataFrame, path: str, key: Sequence[str], partition_col: str) -> None:
+    """Writes rows over the stored rows with the same key, for tables where a
+    key never changes partition (the key is derived from the partition value).
+
+    Only the partitions the rows fall in are read and rewritten; their
+    labels (one per day) are listed on the driver to prune the scan.
+    """
+    k = list(key)
+    labels = [r[0] for r in rows.select(partition_col).distinct().collect()]
+    wanted = F.col(partition_col).isin([v for v in labels if v is not None])
+    if None in labels:
+        wanted = wanted | F.col(partition_col).isNull()
+    stored = read_table(spark, path, rows.schema).where(wanted)
+    keys = rows.select(*k)
+    kept = stored.join(keys, _null_safe(stored, keys, k), "left_anti")
+    overwrite_partitions(_staged(kept.unionByName(rows)), path, partition_col)
+
+
 def compact(
     spark: SparkSession,
     path: str,
