@@ -327,12 +327,18 @@ def scd2_table(name: str, rows: DataFrame, load_time: Column) -> DataFrame:
     return scd2(rows, key, "updated_time", skey, cols, load_time, extra=[LANDED])
 
 
-def fact_rows(log: DataFrame, transaction_types: DataFrame, accounts: DataFrame, load_time: Column) -> DataFrame:
+def fact_rows(
+    log: DataFrame, transaction_types: DataFrame, accounts: DataFrame, load_time: Column, *, accounts_as_landed: bool = True
+) -> DataFrame:
     """Transactions bound to their type and to the account version valid at
-    event time, among versions landed by the row's day."""
+    event time, among versions landed by the row's day (or among all stored
+    versions, with ``accounts_as_landed=False``)."""
     rows = dedup_key_time(log, ["transaction_id"], "transaction_timestamp")
     rows = _lookup_scd1(rows, transaction_types, "transaction_type_code", "transaction_type_skey")
-    rows = _lookup_scd2(rows, accounts, "account_number", "account_skey", "transaction_timestamp", null_safe=False)
+    rows = _lookup_scd2(
+        rows, accounts, "account_number", "account_skey", "transaction_timestamp",
+        null_safe=False, as_landed=accounts_as_landed,
+    )
     return rows.select(
         surrogate_key(rows, ["transaction_id", "transaction_timestamp"]).alias("transaction_skey"),
         "transaction_id",

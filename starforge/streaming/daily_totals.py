@@ -39,8 +39,13 @@ def _labels(df: DataFrame, col: str) -> list[str]:
     return sorted(r[0] for r in df.select(col).distinct().collect() if r[0] is not None)
 
 
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    """A state table with its day labels kept as text."""
+    return read_table(spark, path, text_partitions=(DAY,))
+
+
 def _stored_labels(spark: SparkSession, path: str) -> list[str]:
-    return _labels(read_table(spark, path), DAY) if _exists(spark, path) else []
+    return _labels(_read(spark, path), DAY) if _exists(spark, path) else []
 
 
 def _label_after(label: str, days: int) -> str:
@@ -58,7 +63,7 @@ def _close(spark: SparkSession, state: str, days: list[str]) -> None:
     """Writes the totals of ``days`` from their pending rows."""
     if not days:
         return
-    pending = read_table(spark, f"{state}/pending").where(F.col(DAY).isin(days))
+    pending = _read(spark, f"{state}/pending").where(F.col(DAY).isin(days))
     overwrite_partitions(_totals(pending), f"{state}/totals", DAY)
 
 
@@ -80,7 +85,7 @@ def stream_daily_totals(
         # Pending rows of days closed by an earlier, committed batch are no longer needed.
         stale = [d for d in _stored_labels(spark, pending_path) if d in closed]
         if stale:
-            drop_partitions(spark, pending_path, read_table(spark, pending_path).schema, DAY, stale)
+            drop_partitions(spark, pending_path, _read(spark, pending_path).schema, DAY, stale)
 
         event_day = F.to_date("transaction_timestamp")
         lateness = F.datediff(F.to_date("ymd", "yyyyMMdd"), event_day)
@@ -122,6 +127,6 @@ def close_all(spark: SparkSession, state: str) -> None:
 
 def daily_totals(spark: SparkSession, state: str) -> DataFrame:
     """The totals of the closed days."""
-    return read_table(spark, f"{state}/totals").select(
+    return _read(spark, f"{state}/totals").select(
         "event_day", "transaction_type_code", "amount", "transactions"
     )
