@@ -27,12 +27,11 @@ def test_restart_after_a_stop(spark, data_dir):
     assert "20240210" in journal
 
 
-def test_snapshot_carries_accounts_across_a_missing_day(spark, data_dir):
+def test_snapshot_over_landed_days_is_the_whole_snapshot(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
-    got = increments.snapshot_across_missing_day(spark, folder)
-    assert rows(got.collect()) == rows(duck(folder).sql(increments.SNAPSHOT_ACROSS_MISSING_DAY_SQL).fetchall())
-    before = got.where("date_str = '2024-02-09'").count()
-    assert got.where("date_str = '2024-02-10'").count() >= before > 0
+    got = increments.snapshot_across_gaps(spark, bank.BankLogs.read(spark, folder))
+    want = warehouse.closing_balance_snapshot(spark, folder).select(*got.columns)
+    assert rows(got.collect()) == rows(want.collect())
 
 
 def test_partition_overwrite_keeps_other_days(spark, data_dir):
