@@ -416,8 +416,19 @@ def table_path(root: str, name: str) -> str:
     return f"{root}/{name}"
 
 
+# Stored schemas by path: a table keeps its schema for life, so it is read once
+# per process and later reads skip the footer scan (they still list the files).
+_SCHEMAS: dict[str, T.StructType] = {}
+
+
 def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_table(spark, table_path(root, name))
+    path = table_path(root, name)
+    known = _SCHEMAS.get(path)
+    if known is not None:
+        return read_table(spark, path, known)
+    df = read_table(spark, path)
+    _SCHEMAS[path] = df.schema
+    return df
 
 
 def replace_table(spark: SparkSession, df: DataFrame, path: str) -> None:
