@@ -97,3 +97,11 @@ def test_bad_spec_raises_before_writing(spark, data_dir, tmp_path, change):
     with pytest.raises(ValueError):
         declarative.run(spark, spec)
     assert not out.exists()
+
+
+def test_replaying_loaded_days_changes_nothing(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    got = {r["table_name"]: r for r in increments.replay_unchanged(spark, folder, first="20240405").collect()}
+    full = dict(daily.counts(spark, warehouse.warehouse(spark, folder)))
+    assert {t: r["changed_rows"] for t, r in got.items()} == {t: 0 for t in bank.TABLES}
+    assert {t: r["row_count"] for t, r in got.items()} == full
