@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators.changes import dedup_key_time
 from starforge.plans.bank import LOG_SCHEMAS
+from starforge.session import checkpoint_root
 from starforge.sources.tables import _exists, drop_partitions, overwrite_partitions, read_table
 from starforge.streaming.landing import read_landing, run_to_end
 
@@ -77,6 +78,7 @@ def stream_daily_totals(
     files_per_batch: int | None = None,
 ) -> None:
     """Runs the stream over everything landed so far, keeping its state under ``state``."""
+    checkpoint_root(spark)  # staged rows go under the cluster's checkpoint folder
     source = read_landing(spark, landing, LOG_SCHEMAS["transaction_log"], files_per_batch=files_per_batch)
     pending_path, totals_path, arrivals_path = f"{state}/pending", f"{state}/totals", f"{state}/arrivals"
 
