@@ -47,8 +47,9 @@ def test_branch_keys_resolve_after_parents_arrive(spark, data_dir, scale):
     assert rows(got.collect()) == rows(duck(folder).sql(increments.BRANCHES_AFTER_PARENTS_ARRIVED_SQL).fetchall())
 
 
-def test_rebuilt_facts_bind_final_versions(spark, data_dir):
-    folder = f"{data_dir}/sf0.001"
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_rebuilt_facts_bind_final_versions(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
     got = increments.facts_rebound(spark, folder)
     con = duck(folder)
     con.sql("SET TimeZone='UTC'")
