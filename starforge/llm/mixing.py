@@ -120,7 +120,8 @@ def words_taken(docs: DataFrame, **how) -> DataFrame:
     source of its own. Equal rows each have their part. Keyword arguments are those of ``mixed``.
     """
     pieces, drawn = mixed(docs, **how)
-    times = drawn.groupBy("source_no", "block").agg(F.count("*").alias("times"))
+    # Spark takes the slots for as small as the table of sources that they unfold from.
+    times = drawn.groupBy("source_no", "block").agg(F.count("*").alias("times")).hint("merge")
     own = ["key", "doc_id", "size", "source_size", "target", "source_no", "start"]
     full = pieces.where("size > 0").join(times, ["source_no", "block"], "left")
     taken = full.groupBy(*own).agg(F.sum(F.col("words") * F.coalesce("times", F.lit(0))).alias("taken"))
