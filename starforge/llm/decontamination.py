@@ -13,15 +13,31 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starforge.llm.tables import read, row_key, stored
+from starforge.llm.tables import read, row_key, small, stored
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
+
+def raw_words(text: str) -> Column:
+    """Runs of letters, digits and non-ASCII characters; null has none."""
+    return F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(WORD), F.lit(0))
+
+
+def lowered(word: Column) -> Column:
+    """The word with A-Z, but no other letters, in lower case."""
+    plain = F.octet_length(word) == F.length(word)
+    return F.when(plain, F.lower(word)).otherwise(F.translate(word, ascii_uppercase, ascii_lowercase))
 
 
 def words(text: str) -> Column:
-    """Lower-cased (A-Z only) runs of letters, digits and non-ASCII characters; null has none."""
-    lowered = F.translate(F.coalesce(F.col(text), F.lit("")), ascii_uppercase, ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0))
+    """The text's words in lower case."""
+    return F.transform(raw_words(text), lowered)
+
+
+def each_word(docs: DataFrame, *own: Column) -> DataFrame:
+    """(own columns, position, term) for every word of every row."""
+    placed = docs.select(*own, F.posexplode(raw_words("text")).alias("position", "term"))
+    return placed.withColumn("term", lowered(F.col("term")))
 
 
 def _rarest(items: DataFrame, counts: DataFrame, window: int) -> DataFrame:
@@ -60,14 +76,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, s
     )
     terms = stored(items.select(F.explode("item_words").alias("term")).distinct(), "benchmark-terms")
     counts = stored(
-        docs.select(F.explode(words("text")).alias("term")).join(terms, "term").groupBy("term").count(),
+        each_word(docs).join(terms, "term").groupBy("term").count(),
         "benchmark-term-counts",
     )
     rare = stored(_rarest(items, counts, window), "benchmark-rare-terms")
     postings = stored(
-        docs.select(row_key().alias("key"), F.posexplode(words("text")).alias("position", "term")).join(
-            rare.select("term").distinct(), "term"
-        ),
+        each_word(docs, row_key().alias("key")).join(rare.select("term").distinct(), "term"),
         "postings",
     )
     shifted = postings.join(rare, "term").select(
@@ -89,9 +103,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, s
 
 def _compared(docs: DataFrame, meets: DataFrame, items: DataFrame, window: int) -> DataFrame:
     """Document words inside full windows, where item and document are laid side by side."""
-    texts = docs.select(row_key().alias("key"), words("text").alias("doc_words")).distinct()
+    keys = stored(meets.select("key").distinct(), "benchmark-candidates")
+    texts = docs.select(row_key().alias("key"), "text").join(small(keys), "key", "left_semi")
     beside = (
-        texts.join(meets.select("key").distinct(), "key", "left_semi")
+        texts.dropDuplicates(["key"])
+        .select("key", words("text").alias("doc_words"))
         .join(meets, "key")
         .join(items, "item")
         .select(
@@ -134,7 +150,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
     close = stored(near.groupBy("key").agg(F.count("*").alias("n_near")), "benchmark-near")
     named = F.coalesce("items", F.array().cast("array<string>"))
     return (
-        docs.select("doc_id", row_key().alias("key"), F.size(words("text")).cast("long").alias("n_words"))
+        docs.select("doc_id", row_key().alias("key"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
         .join(hits, "key", "left")
         .join(close, "key", "left")
         .select(
@@ -153,7 +169,7 @@ def clean_of_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     """The rows of ``docs`` whose text holds no benchmark window."""
     exact, _ = benchmark_matches(docs.select("doc_id", "text"), benchmark.select("item_id", "text"), window)
     hit = stored(exact.select("key").distinct(), "benchmark-hits")
-    return docs.withColumn("_key", row_key()).join(hit, F.col("_key") == hit["key"], "left_anti").drop("_key")
+    return docs.withColumn("_key", row_key()).join(small(hit), F.col("_key") == hit["key"], "left_anti").drop("_key")
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small(df: DataFrame, most: int = 2_000_000) -> DataFrame:
+    """``df``, marked for a broadcast if it has at most ``most`` rows; else joins shuffle it.
+
+    For stored tables of a few short columns, which are cheap to count.
+    """
+    return F.broadcast(df) if df.count() <= most else df
+
+
 def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     """Tells rows apart by id and text; equal rows share a key, and no key is null."""
     return F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"))
