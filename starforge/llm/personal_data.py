@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.tables import read, row_key, stored
+from starforge.llm.tables import read, row_key, small, stored
 
 #: Patterns by kind. Possessive quantifiers and the look-behinds only keep long runs of
 #: letters or digits from being tried again at each of their characters.
@@ -116,9 +116,11 @@ def disclosing_terms(
         "terms-near-entities",
     )
     tokens = docs.select(row_key().alias("key"), F.explode(F.regexp_extract_all(F.lower("text"), F.lit(ANY_TERM), F.lit(0))).alias("term"))
-    found = stored(tokens.join(near.select("term"), "term").groupBy("key", "term").count(), "terms-found")
-    told = found.groupBy("term").agg(F.sum("count").alias("all")).join(near, "term").where(F.col("near") >= threshold * F.col("all"))
-    return found.join(told.select("term"), "term").groupBy("key").agg(F.collect_list("term").alias("terms"))
+    everywhere = tokens.join(small(near.select("term")), "term").groupBy("term").agg(F.count("*").alias("all"))
+    told = stored(
+        everywhere.join(near, "term").where(F.col("near") >= threshold * F.col("all")).select("term"), "disclosing-terms"
+    )
+    return tokens.join(small(told), "term").groupBy("key").agg(F.collect_set("term").alias("terms"))
 
 
 def personal_spans(docs: DataFrame, **how) -> DataFrame:
