@@ -138,11 +138,11 @@ def mixed_documents(docs: DataFrame, seed: int = 7) -> DataFrame:
     taken = words_taken(docs, seed=seed).groupBy("key").agg(F.max("size").alias("size"), F.avg("taken").alias("taken"))
     draw = F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(1_000_000)) / 1_000_000
     copies = F.when(F.col("size") == 0, 1).otherwise(F.floor(F.col("taken") / F.col("size") + draw)).cast("int")
-    kept = stored(taken.select("key", copies.alias("copies")).where("copies > 0"), "mix-copies")
+    kept = stored(taken.select(F.col("key").alias("_mixed"), copies.alias("_copies")).where("_copies > 0"), "mix-copies")
     return (
         docs.withColumn("_key", row_key())
-        .join(kept, F.col("_key") == kept["key"])
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+        .join(kept, F.col("_key") == F.col("_mixed"))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
         .select(*docs.columns)
     )
 

@@ -82,7 +82,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     Rows with one id count as one document, so equal rows stay equal; a row without an id goes
     by its text. Null and empty texts stay as they are. Texts without repeats keep every
-    character. Columns of the names used here are replaced.
+    character. Other columns pass through.
     """
     doc = F.coalesce("doc_id", F.xxhash64("text"))
     texts = docs.where(F.length("text") > 0).select(doc.alias("doc"), "text")
@@ -98,16 +98,16 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     later = (
         hashed.join(repeated, "run")
         .where(place != F.col("kept"))
-        .groupBy("doc")
+        .groupBy(F.col("doc").alias("_doc"))
         .agg(F.collect_set(F.struct("first", "last")).alias("_spans"))
     )
     cut = F.pandas_udf(_cut, "string")
     spans = stored(later, "repeated-spans")
     return (
-        docs.withColumn("doc", doc)
-        .join(spans, "doc", "left")
+        docs.withColumn("_doc", doc)
+        .join(spans, "_doc", "left")
         .withColumn("text", F.when(F.col("_spans").isNotNull(), cut("text", "_spans")).otherwise(F.col("text")))
-        .select(*docs.columns, F.coalesce(F.size("_spans"), F.lit(0)).alias("repeated_runs"))
+        .select(*[c for c in docs.columns if c != "repeated_runs"], F.coalesce(F.size("_spans"), F.lit(0)).alias("repeated_runs"))
     )
 
 

@@ -149,8 +149,9 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
                         out.write(member.compress(b"\r\n\r\n") + member.flush())
         yield pd.DataFrame({"path": [path], "records": [records]})
 
+    pages = pages.select("page_id", "url", "html")
     heads = stored(record_heads(pages, least_bytes), "warc-records")
-    own = pages.select("page_id", "url", "html").withColumn("record", _record())
+    own = pages.withColumn("record", _record())
     once = heads.where("record_type = 'response'").join(own, "record").dropDuplicates(["record"])
     bare = own.select("page_id", "url", F.lit("").alias("html"), "record").join(heads.where("record_type = 'revisit'"), "record").distinct()
     return stored(chunked(once.unionByName(bare)).mapInPandas(write, "path string, records long"), "warc-files")
