@@ -18,15 +18,20 @@ def _encoded(c: str, dtype: T.DataType) -> Column:
 
     NULL is 'n'; a string carries its byte length, so ('a', NULL) and
     (NULL, 'a') differ and no separator inside a value can shift parts.
-    Times are written with microseconds and no zone.
+    Zone-less times are written as they stand, with microseconds; instants as
+    microseconds since 1970. Neither depends on the session's time zone.
     """
     col = F.col(c)
     if isinstance(dtype, T.StringType):
         body = F.concat(F.lit("s"), F.octet_length(col).cast("string"), F.lit(":"), col)
     elif isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         body = F.concat(F.lit("i"), col.cast("string"))
-    elif isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
-        body = F.concat(F.lit("t"), F.date_format(col, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    elif isinstance(dtype, T.TimestampNTZType):
+        # date_format would go through the session's zone, where some wall-clock times don't exist.
+        wall = col.cast("string")
+        body = F.concat(F.lit("t"), F.rpad(F.concat(F.substring(wall, 1, 19), F.lit("."), F.substring(wall, 21, 6)), 26, "0"))
+    elif isinstance(dtype, T.TimestampType):
+        body = F.concat(F.lit("u"), F.unix_micros(col).cast("string"))
     elif isinstance(dtype, T.DateType):
         body = F.concat(F.lit("d"), F.date_format(col, "yyyy-MM-dd"))
     else:
@@ -99,7 +104,7 @@ def audit_timestamp(load_time: _dt.datetime | str | None = None) -> Column:
     the driver, so every row written by one run carries the same time.
     """
     if load_time is None:
-        load_time = _dt.datetime.now()
+        return F.lit(_dt.datetime.now(_dt.timezone.utc))
     if isinstance(load_time, _dt.datetime):
         load_time = load_time.strftime("%Y-%m-%d %H:%M:%S.%f")
     return F.lit(load_time).cast("timestamp")

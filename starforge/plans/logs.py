@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import date_reformat, date_spine, month_start, shift_days
@@ -192,9 +192,10 @@ FROM ({ADDRESS_VALIDITY_SQL})
 def account_average_on_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's mean balance over all its rows, put on every row."""
     log = read_log(spark, folder, "account_log")
-    w = Window.partitionBy("account_number")
-    return log.select(
-        "account_number", "updated_time", "current_balance", F.avg("current_balance").over(w).alias("avg_balance")
+    means = log.groupBy(F.col("account_number").alias("__a")).agg(F.avg("current_balance").alias("avg_balance"))
+    # Averages are summed before the shuffle, so no task holds all rows of a busy account.
+    return log.join(means, F.col("account_number").eqNullSafe(F.col("__a"))).select(
+        "account_number", "updated_time", "current_balance", "avg_balance"
     )
 
 

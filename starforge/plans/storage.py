@@ -25,7 +25,14 @@ from starforge.sources.tables import append, compact, data_files, overwrite_part
 
 # How each text format writes and reads zone-less millisecond times.
 TIME_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSS"}
-CSV_OPTIONS = {"header": "true", "multiLine": "true", **TIME_OPTIONS}
+# White space around a value is part of it.
+CSV_OPTIONS = {
+    "header": "true",
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    **TIME_OPTIONS,
+}
 
 
 def _same_rows(a: DataFrame, b: DataFrame) -> bool:

@@ -148,14 +148,15 @@ def parse_json_lines(
     expression over the line, so it runs in the scan's tasks.
     """
     text = F.regexp_replace(F.col(line), r"^\s+|\s+$", "")
-    as_text = T.StructType(
-        [T.StructField(f.name, T.StringType()) for f in schema.fields]
-        + [T.StructField("__corrupt", T.StringType())]
+    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    # Spark's parser stops after the first object; inside brackets anything after it is an error.
+    objects = F.from_json(
+        F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(as_text), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
     )
-    parsed = F.from_json(text, as_text, {"columnNameOfCorruptRecord": "__corrupt", "mode": "PERMISSIVE"})
+    parsed = F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
     stamp = F.col("__j")[time_field]
     good_time = stamp.rlike(TIME_FORM) & F.try_to_timestamp(stamp, F.lit(time_pattern)).isNotNull()
-    whole_object = text.startswith("{") & text.endswith("}") & F.col("__j")["__corrupt"].isNull()
+    whole_object = text.startswith("{") & text.endswith("}") & F.col("__j").isNotNull()
     reason = (
         F.when(F.length(text) == 0, "blank")
         .when(~F.coalesce(whole_object, F.lit(False)), "not_json")

@@ -96,7 +96,7 @@ def append(df: DataFrame, path: str, partition_col: str) -> None:
     df.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
 
 
-def drop_partitions(spark: SparkSession, path: str, schema: T.StructType, partition_col: str, values: Sequence[str]) -> None:
+def drop_partitions(spark: SparkSession, path: str, schema: T.StructType, partition_col: str, values: Sequence[str | None]) -> None:
     """Removes whole partitions of a table through Spark's static partition
     overwrite with no rows (the table is named in the session catalog only
     for the statement; its files stay where they are)."""
@@ -115,20 +115,22 @@ def drop_partitions(spark: SparkSession, path: str, schema: T.StructType, partit
         spark.createDataFrame([], T.StructType(data_cols)).createOrReplaceTempView(empty)
         cols = ", ".join(f"`{f.name}`" for f in data_cols)
         for v in values:
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_col}` = '{v}') SELECT {cols} FROM {empty}"
-            )
+            label = "NULL" if v is None else f"'{v}'"
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_col}` = {label}) SELECT {cols} FROM {empty}")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.catalog.dropTempView(empty)
 
 
-def _null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
+def _with_keys_of(rows: DataFrame, keys: DataFrame, cols: Sequence[str], how: str) -> DataFrame:
+    """Semi or anti join on ``cols`` where NULL matches NULL; keys are renamed, as both
+    sides may stem from one table."""
+    other = keys.select([F.col(c).alias(f"__k{i}") for i, c in enumerate(cols)])
     cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
+    for i, c in enumerate(cols):
+        term = F.col(c).eqNullSafe(F.col(f"__k{i}"))
         cond = term if cond is None else cond & term
-    return cond
+    return rows.join(other, cond, how)
 
 
 def upsert(
@@ -162,10 +164,11 @@ def upsert(
         return batch
     stored = read_table(spark, path, schema)
     keys = batch.select(*k)
-    moved = stored.join(keys, _null_safe(stored, keys, k), "left_semi").select(partition_col)
+    moved = _with_keys_of(stored, keys, k, "left_semi").select(partition_col)
     touched = moved.unionByName(batch.select(partition_col)).dropDuplicates()
-    in_touched = stored.join(F.broadcast(touched), partition_col, "left_semi")
-    kept = in_touched.join(keys, _null_safe(in_touched, keys, k), "left_anti")
+    # One row per day label; rows without a label share the NULL partition and must match too.
+    in_touched = _with_keys_of(stored, F.broadcast(touched), [partition_col], "left_semi")
+    kept = _with_keys_of(in_touched, keys, k, "left_anti")
     content = _staged(kept.unionByName(batch))
     # Partition labels (one per day) are few; list them before the old files go.
     left = [r[0] for r in moved.distinct().collect()]
@@ -190,7 +193,7 @@ def replace_rows(spark: SparkSession, rows: DataFrame, path: str, key: Sequence[
         wanted = wanted | F.col(partition_col).isNull()
     stored = read_table(spark, path, rows.schema).where(wanted)
     keys = rows.select(*k)
-    kept = stored.join(keys, _null_safe(stored, keys, k), "left_anti")
+    kept = _with_keys_of(stored, keys, k, "left_anti")
     overwrite_partitions(_staged(kept.unionByName(rows)), path, partition_col)
 
 
