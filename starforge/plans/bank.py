@@ -29,8 +29,8 @@ from starforge.operators.changes import compress_first_seen, dedup_key_time, pre
 from starforge.operators.dimensions import scd2
 from starforge.operators.lookups import lookup, lookup_as_of
 from starforge.operators.snapshots import daily_closing, month_to_date_average
-from starforge.sources.readers import parse_json_lines
-from starforge.sources.tables import drop_partitions, read_table, _exists
+from starforge.sources.readers import Source, parse_json_lines, read_or_empty
+from starforge.sources.tables import _exists, drop_partitions, keep_schema, overwrite_partitions, read_table
 
 # Declared schemas of the landed logs (the feed is raw JSON text lines).
 LOG_SCHEMAS = {
@@ -170,11 +170,12 @@ class BankLogs:
 
     @staticmethod
     def read(spark: SparkSession, folder: str) -> "BankLogs":
-        """Reads ``<folder>/<log>.parquet`` for every log with its declared schema."""
+        """Reads ``<folder>/<log>.parquet`` for every log with its declared schema.
+
+        A log that never landed is empty; any other read error raises.
+        """
         frames = {
-            name: spark.read.schema(ddl).parquet(f"{folder}/{name}.parquet").select(
-                *spark.createDataFrame([], ddl).columns
-            )
+            name: read_or_empty(spark, Source("parquet", f"{folder}/{name}.parquet", schema=ddl))
             for name, ddl in LOG_SCHEMAS.items()
         }
         return BankLogs(**frames)
@@ -440,13 +441,24 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str) -> None:
     """
     if not _exists(spark, path):
         df.hint("rebalance", "sys_partition").write.partitionBy("sys_partition").parquet(path)
+        keep_schema(spark, df, path, "sys_partition")
         return
     before = {r[0] for r in read_table(spark, path).select("sys_partition").distinct().collect()}
     staged = df.checkpoint(eager=True)
     staged.hint("rebalance", "sys_partition").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("sys_partition").parquet(path)
     after = {r[0] for r in staged.select("sys_partition").distinct().collect()}
     schema = read_table(spark, path).schema
-    drop_partitions(spark, path, schema, "sys_partition", sorted(before - after))
+    drop_partitions(spark, path, schema, "sys_partition", list(before - after))
+
+
+def store_quarantine(logs: BankLogs, root: str) -> str:
+    """Writes the feed lines that cannot be loaded, with their reason, by arrival day.
+
+    Loading a day again replaces its lines. Returns the table's path.
+    """
+    path = f"{root}/customer_quarantine"
+    overwrite_partitions(logs.quarantine(), path, "ymd")
+    return path
 
 
 def last_day(log: DataFrame) -> Column:
@@ -504,6 +516,8 @@ def build_tables(
     out = {}
     for name in names:
         path = table_path(root, name)
+        if name == "customers_dim":
+            store_quarantine(logs, root)
         replace_table(spark, build_table(spark, logs, root, name, lt), path)
         out[name] = path
     return out

@@ -25,7 +25,9 @@ from starforge.operators.changes import (
 )
 from starforge.operators.lookups import fill_unknown_key
 from starforge.plans.bank import CUSTOMER_RECORD, LOG_SCHEMAS
+from starforge.session import run_folder
 from starforge.sources.readers import parse_json_lines
+from starforge.sources.tables import overwrite_partitions, read_table
 
 
 def read_log(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -409,6 +411,8 @@ def customer_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer feed lines that cannot be loaded, with the reason."""
+    """Customer feed lines that cannot be loaded, with the reason, as stored by arrival day."""
     _, bad = parse_json_lines(read_log(spark, folder, "customer_feed"), CUSTOMER_RECORD)
-    return bad
+    path = f"{run_folder(spark, 'quarantine')}/customer_quarantine"
+    overwrite_partitions(bad, path, "ymd")
+    return read_table(spark, path, bad.schema)

@@ -20,19 +20,23 @@ from starforge.plans.logs import read_log
 from starforge.session import run_folder
 from starforge.sources.tables import read_partition, read_table
 
-_built: dict[tuple[str, str], tuple[str, set[str]]] = {}
+_built: dict[tuple, tuple[str, set[str]]] = {}
 
 
 def warehouse(spark: SparkSession, folder: str, tables: list[str] | None = None) -> str:
-    """Root of a warehouse loaded from the folder's logs holding at least ``tables``."""
-    key = (spark.sparkContext.applicationId, folder)
+    """Root of a warehouse loaded from the folder's logs holding at least ``tables``.
+
+    Tables are loaded once per session and set of log files; new files mean a new warehouse.
+    """
+    logs = bank.BankLogs.read(spark, folder)
+    files = frozenset(f for name in bank.LOG_SCHEMAS for f in getattr(logs, name).inputFiles())
+    key = (spark.sparkContext.applicationId, folder, files)
     want = bank.needed(tables or bank.TABLES)
     if key not in _built:
         _built[key] = (run_folder(spark, "warehouse"), set())
     root, done = _built[key]
     missing = [t for t in want if t not in done]
     if missing:
-        logs = bank.BankLogs.read(spark, folder)
         bank.build_tables(spark, logs, root, missing)
         done.update(missing)
     return root

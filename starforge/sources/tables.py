@@ -91,6 +91,13 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     )
 
 
+def keep_schema(spark: SparkSession, df: DataFrame, path: str, partition_col: str) -> None:
+    """Gives a table written without any row an empty file, so its columns can be read back."""
+    if not spark.read.schema(df.schema).parquet(path).inputFiles():
+        no_rows = spark.createDataFrame([], df.drop(partition_col).schema).coalesce(1)
+        no_rows.write.mode("overwrite").parquet(f"{path}/{partition_col}=__HIVE_DEFAULT_PARTITION__")
+
+
 def append(df: DataFrame, path: str, partition_col: str) -> None:
     """Inserts rows into their partitions with no key lookup."""
     df.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
