@@ -223,6 +223,24 @@ def test_quality_on_held_out_documents(spark, nothing):
     assert quality.scored(table, labels.where("doc_id < 0")).where("keep").count() == 341
 
 
+def test_toxic_documents_go_though_they_read_like_good_ones(spark):
+    """The insult is made up for the test."""
+    rng = random.Random(8)
+
+    def text(toxic):
+        words = " ".join(sentence(rng, 9) for _ in range(12)).split()
+        for at in rng.sample(range(len(words)), 4 * toxic):
+            words[at] = "bzzgrok"
+        return " ".join(words)
+
+    table = spark.createDataFrame([row(i, text(i % 5 == 0)) for i in range(2400)], DOCS)
+    labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(2000)], "doc_id long, quality int, toxic int")
+    keep = {r["doc_id"]: r["keep"] for r in quality.scored(table, labels).collect()}
+    held_out = range(2000, 2400)
+    assert not any(keep[i] for i in held_out if i % 5 == 0)
+    assert sum(keep[i] for i in held_out if i % 5) >= 310
+
+
 def test_model_probabilities_sum_to_one(spark):
     grams = [(a * 64 + b, (a * b) % 4) for a in range(1, 9) for b in range(64)]
     model = quality.probabilities(spark.createDataFrame(grams, "gram long, count long"), 2).collect()
