@@ -7,12 +7,15 @@ loading the days one by one. Unresolved keys become -1.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = -1
+#: Stands for all days at once, for children that landed before their own event day.
+ANY_DAY = _dt.date(1000, 1, 1)
 
 
 def fill_unknown_key(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -72,6 +75,7 @@ def lookup_as_of(
     version_arrival: str | None = None,
     null_safe: bool = True,
     missing: object = UNKNOWN,
+    log: DataFrame | None = None,
 ) -> DataFrame:
     """Left as-of join: the key of the version with the greatest start time
     not after ``at`` (and, with arrivals, landed by the child's arrival day).
@@ -84,6 +88,9 @@ def lookup_as_of(
     spread over tasks (AQE splits a skewed bucket), and picks its version with
     array functions on the JVM. Children that landed before their own event
     day cannot use the day buckets and take the key's whole version list.
+
+    ``log`` may name rows that ``df`` was taken from, with the same key and time columns. Days
+    are then bounded by a scan of these two columns, and ``df`` is computed only once.
     """
     k, u, s = version_on, version_time, version_skey
     a = version_arrival
@@ -96,18 +103,12 @@ def lookup_as_of(
     day0 = F.to_date("__u")
     # A version every later child must see: landed no later than its own day.
     certain = F.col("__a").isNull() | (F.col("__a") <= F.date_format("__u", "yyyyMMdd"))
-    following = Window.partitionBy("__k").orderBy("__u").rowsBetween(1, Window.unboundedFollowing)
+    following = Window.partitionBy("__k").orderBy(F.col("__u").desc()).rowsBetween(Window.unboundedPreceding, -1)
     v = v.withColumn("__end", F.min(F.when(certain, day0)).over(following))
 
-    child_day = F.to_date(F.col(at))
-    if arrival is not None:
-        early = F.col(arrival) < F.date_format(F.col(at), "yyyyMMdd")
-    else:
-        early = F.lit(False)
-    tagged = df.withColumn("__early", F.coalesce(early, F.lit(False)))
-
     # Last day each key needs buckets for: the latest child day of that key.
-    horizon = tagged.groupBy(F.col(on).alias("__hk")).agg(F.max(child_day).alias("__last"))
+    children = df if log is None else log
+    horizon = children.groupBy(F.col(on).alias("__hk")).agg(F.max(F.to_date(at)).alias("__last"))
     vh = v.join(horizon, v["__k"].eqNullSafe(horizon["__hk"]), "inner")
     last = F.least(F.coalesce(F.col("__end"), F.col("__last")), F.col("__last"))
     days = (
@@ -115,8 +116,11 @@ def lookup_as_of(
         .select("__k", "__u", "__a", "__s", F.explode(F.sequence(day0, last)).alias("__d"))
     )
     cand = F.struct(F.col("__u").alias("u"), F.col("__a").alias("a"), F.col("__s").alias("s"))
+    child_day = F.to_date(at)
+    if arrival is not None:
+        days = days.unionByName(v.select("__k", "__u", "__a", "__s", F.lit(ANY_DAY).alias("__d")))
+        child_day = F.when(F.col(arrival) < F.date_format(at, "yyyyMMdd"), F.lit(ANY_DAY)).otherwise(child_day)
     buckets = days.groupBy("__k", "__d").agg(F.collect_list(cand).alias("__c"))
-    whole = v.groupBy("__k").agg(F.collect_list(cand).alias("__c"))
 
     def pick(cands: Column) -> Column:
         t = F.col(at)
@@ -129,16 +133,6 @@ def lookup_as_of(
             return best["s"]
         return F.coalesce(best["s"], F.lit(missing).cast("bigint"))
 
-    def key_eq(left: Column, right: Column) -> Column:
-        return left.eqNullSafe(right) if null_safe else left == right
-
-    normal = tagged.where(~F.col("__early"))
-    nb = normal.join(
-        buckets, key_eq(normal[on], buckets["__k"]) & (child_day == buckets["__d"]), "left"
-    )
-    nb = nb.withColumn(name, pick(F.col("__c"))).drop("__k", "__d", "__c")
-
-    late = tagged.where(F.col("__early"))
-    lb = late.join(whole, key_eq(late[on], whole["__k"]), "left")
-    lb = lb.withColumn(name, pick(F.col("__c"))).drop("__k", "__c")
-    return nb.unionByName(lb).drop("__early")
+    same_key = F.col(on).eqNullSafe(F.col("__k")) if null_safe else F.col(on) == F.col("__k")
+    joined = df.join(buckets, same_key & (child_day == F.col("__d")), "left")
+    return joined.withColumn(name, pick(F.col("__c"))).drop("__k", "__d", "__c")

@@ -256,7 +256,8 @@ def _versions(table: DataFrame, key: str, skey: str) -> DataFrame:
 
 
 def _lookup_scd2(
-    rows: DataFrame, parent: DataFrame, key: str, skey: str, at: str, *, null_safe: bool, as_landed: bool = True
+    rows: DataFrame, parent: DataFrame, key: str, skey: str, at: str, *, null_safe: bool, as_landed: bool = True,
+    log: DataFrame | None = None,
 ) -> DataFrame:
     """Business key -> key of the parent version valid at ``at`` among those landed by the row's day."""
     return lookup_as_of(
@@ -271,6 +272,7 @@ def _lookup_scd2(
         arrival="ymd" if as_landed else None,
         version_arrival=LANDED if as_landed else None,
         null_safe=null_safe,
+        log=log,
     )
 
 
@@ -338,7 +340,7 @@ def fact_rows(
     rows = _lookup_scd1(rows, transaction_types, "transaction_type_code", "transaction_type_skey")
     rows = _lookup_scd2(
         rows, accounts, "account_number", "account_skey", "transaction_timestamp",
-        null_safe=False, as_landed=accounts_as_landed,
+        null_safe=False, as_landed=accounts_as_landed, log=log,
     )
     return rows.select(
         surrogate_key(rows, ["transaction_id", "transaction_timestamp"]).alias("transaction_skey"),
