@@ -69,12 +69,15 @@ def first_per_key(df: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     return top_one(df, keys, earliest_order(df, keys, time))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
+def with_keys_of(rows: DataFrame, keys: DataFrame, cols: Sequence[str], how: str) -> DataFrame:
+    """Semi or anti join on ``cols`` where NULL matches NULL; keys are renamed, as both
+    sides may stem from one table."""
+    other = keys.select([F.col(c).alias(f"__k{i}") for i, c in enumerate(cols)])
     cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
+    for i, c in enumerate(cols):
+        term = F.col(c).eqNullSafe(F.col(f"__k{i}"))
         cond = term if cond is None else cond & term
-    return cond
+    return rows.join(other, cond, how)
 
 
 def compress_first_seen(
@@ -92,8 +95,7 @@ def compress_first_seen(
     firsts = df.groupBy(*k, batch, *tracked).agg(F.min(time).alias(time)).select(*k, batch, time)
     lasts = df.groupBy(*k, batch).agg(F.max(time).alias(time))
     keep = firsts.unionByName(lasts).dropDuplicates()
-    cols = k + [batch, time]
-    return df.join(keep, _null_safe_on(df, keep, cols), "left_semi")
+    return with_keys_of(df, keep, k + [batch, time], "left_semi")
 
 
 def compress_consecutive(

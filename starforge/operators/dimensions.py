@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.keys import open_interval_flag, partition_label, surrogate_key
-from starforge.operators.changes import precombine_latest
+from starforge.operators.changes import precombine_latest, with_keys_of
 
 
 def scd1(
@@ -102,14 +102,13 @@ def merge_scd2(
     """
     k = list(key)
     touched = batch.select(*k).dropDuplicates()
-    history = stored.join(touched, _null_safe(stored, touched, k), "left_semi")
+    history = with_keys_of(stored, touched, k, "left_semi")
     old = history.select(*columns, *extra)
-    replaced = old.join(batch.select(*k, time), _null_safe(old, batch, k + [time]), "left_anti")
-    both = replaced.unionByName(batch.select(*columns, *extra))
+    kept = with_keys_of(old, batch, k + [time], "left_anti")
+    both = kept.unionByName(batch.select(*columns, *extra))
     fresh = scd2(both, k, time, skey, columns, load_time, extra)
     compare = [skey, *columns, "sys_valid_from", "sys_valid_to", "sys_is_current", "sys_partition", *extra]
-    prior = history.select(*compare)
-    return fresh.join(prior, _null_safe(fresh, prior, compare), "left_anti")
+    return with_keys_of(fresh, history, compare, "left_anti")
 
 
 def close_current(stored: DataFrame, incoming: DataFrame, key: Sequence[str], time: str) -> DataFrame:

@@ -100,19 +100,20 @@ def lookup_as_of(
     if not null_safe:
         v = v.where(F.col("__k").isNotNull())
 
+    # Only keys that have children matter; each needs buckets up to its latest child day.
+    children = df if log is None else log
+    horizon = children.groupBy(F.col(on).alias("__hk")).agg(F.max(F.to_date(at)).alias("__last"))
+    v = v.join(horizon, F.col("__k").eqNullSafe(F.col("__hk"))).drop("__hk")
+
     day0 = F.to_date("__u")
     # A version every later child must see: landed no later than its own day.
     certain = F.col("__a").isNull() | (F.col("__a") <= F.date_format("__u", "yyyyMMdd"))
     following = Window.partitionBy("__k").orderBy(F.col("__u").desc()).rowsBetween(Window.unboundedPreceding, -1)
     v = v.withColumn("__end", F.min(F.when(certain, day0)).over(following))
 
-    # Last day each key needs buckets for: the latest child day of that key.
-    children = df if log is None else log
-    horizon = children.groupBy(F.col(on).alias("__hk")).agg(F.max(F.to_date(at)).alias("__last"))
-    vh = v.join(horizon, v["__k"].eqNullSafe(horizon["__hk"]), "inner")
     last = F.least(F.coalesce(F.col("__end"), F.col("__last")), F.col("__last"))
     days = (
-        vh.where(day0 <= last)
+        v.where(day0 <= last)
         .select("__k", "__u", "__a", "__s", F.explode(F.sequence(day0, last)).alias("__d"))
     )
     cand = F.struct(F.col("__u").alias("u"), F.col("__a").alias("a"), F.col("__s").alias("s"))

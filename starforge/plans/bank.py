@@ -80,7 +80,7 @@ TABLES = [
     "monthly_account_average_balance_mart",
 ]
 
-# Columns each table exposes, in order (stored tables add sys_landed to dimensions).
+# Columns each table exposes, in order (stored dimensions add sys_landed and sys_arrived).
 COLUMNS = {
     "branch_types_dim": ["branch_type_skey", "branch_type_code", "description", "updated_time", "sys_partition", "sys_created_time"],
     "account_types_dim": ["account_type_skey", "account_type_code", "description", "updated_time", "sys_partition", "sys_created_time"],
@@ -138,6 +138,8 @@ PARENTS = {
 }
 
 LANDED = "sys_landed"
+# The day the stored image arrived: an earlier day loaded again must not replace it.
+ARRIVED = "sys_arrived"
 
 
 def needed(tables: list[str]) -> list[str]:
@@ -206,12 +208,12 @@ def scd1_table(log: DataFrame, key: str, skey: str, load_time: Column, stored: D
     partitioned by event day, with the day the key first landed.
 
     With ``stored``, the stored rows of the log's keys compete with the log's
-    rows: event time decides, and on equal times the incoming row wins. Only
+    rows: event time decides, and on equal times the latest arrival wins. Only
     rows of keys present in the log are returned (the rows to upsert).
     """
     cols = [c for c in log.columns if c != "ymd"]
     landed = log.groupBy(key).agg(F.min("ymd").alias(LANDED))
-    best = precombine_latest(log, [key], "updated_time", "ymd").select(*cols, F.col("ymd").alias("__arr"))
+    best = precombine_latest(log, [key], "updated_time", "ymd").select(*cols, F.col("ymd").alias(ARRIVED))
     if stored is not None:
         keys = log.select(key).dropDuplicates()
         old = stored.join(keys, stored[key].eqNullSafe(keys[key]), "left_semi")
@@ -219,17 +221,15 @@ def scd1_table(log: DataFrame, key: str, skey: str, load_time: Column, stored: D
         landed = landed.join(old_landed, landed[key].eqNullSafe(old_landed[key]), "left").select(
             landed[key], F.least(F.col(LANDED), F.col("__old")).alias(LANDED)
         )
-        # A stored image ranks below a landed one at the same event time.
-        best = best.unionByName(old.select(*cols, F.lit("").alias("__arr")))
-        best = precombine_latest(best, [key], "updated_time", "__arr")
-    best = best.drop("__arr")
+        best = precombine_latest(best.unionByName(old.select(*cols, ARRIVED)), [key], "updated_time", ARRIVED)
     best = best.join(landed, best[key].eqNullSafe(landed[key]), "left").drop(landed[key])
     return best.select(
         surrogate_key(best, [key]).alias(skey),
         *cols,
         partition_label("updated_time").alias("sys_partition"),
         load_time.alias("sys_created_time"),
-        F.col(LANDED),
+        LANDED,
+        ARRIVED,
     )
 
 
@@ -289,7 +289,7 @@ def branches_rows(log: DataFrame, addresses: DataFrame, branch_types: DataFrame,
     rows = _scd2_rows(log, "branch_id")
     rows = _lookup_scd1(rows, addresses, "address_id", "address_skey", as_landed=as_landed)
     rows = _lookup_scd1(rows, branch_types, "branch_type_code", "branch_type_skey", as_landed=as_landed)
-    return rows.select("branch_id", "address_skey", "branch_type_skey", "updated_time", LANDED)
+    return rows.select("branch_id", "address_skey", "branch_type_skey", "updated_time", LANDED, F.col("ymd").alias(ARRIVED))
 
 
 def customers_rows(records: DataFrame, addresses: DataFrame, branches: DataFrame) -> DataFrame:
@@ -297,7 +297,8 @@ def customers_rows(records: DataFrame, addresses: DataFrame, branches: DataFrame
     rows = _lookup_scd1(rows, addresses, "address_id", "address_skey")
     rows = _lookup_scd2(rows, branches, "branch_id", "branch_skey", "updated_time", null_safe=True)
     return rows.select(
-        "customer_id", "address_skey", "branch_skey", "date_of_birth", "description", "updated_time", LANDED
+        "customer_id", "address_skey", "branch_skey", "date_of_birth", "description", "updated_time", LANDED,
+        F.col("ymd").alias(ARRIVED),
     )
 
 
@@ -314,7 +315,7 @@ def accounts_rows(log: DataFrame, account_types: DataFrame, customers: DataFrame
         "account_number", "account_type_skey", "customer_skey", "account_status_code", "updated_time", "ymd"
     )
     kept = compress_first_seen(rows, ["account_number"], "ymd", "updated_time", TRACKED)
-    return kept.withColumnRenamed("ymd", LANDED)
+    return kept.withColumnRenamed("ymd", LANDED).withColumn(ARRIVED, F.col(LANDED))
 
 
 SCD2 = {
@@ -327,7 +328,7 @@ SCD2 = {
 def scd2_table(name: str, rows: DataFrame, load_time: Column) -> DataFrame:
     key, skey = SCD2[name]
     cols = [c for c in COLUMNS[name][1:] if not c.startswith("sys_")]
-    return scd2(rows, key, "updated_time", skey, cols, load_time, extra=[LANDED])
+    return scd2(rows, key, "updated_time", skey, cols, load_time, extra=[LANDED, ARRIVED])
 
 
 def fact_rows(

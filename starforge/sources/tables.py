@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starforge.operators.changes import latest_order, top_one
+from starforge.operators.changes import latest_order, top_one, with_keys_of
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -129,17 +129,6 @@ def drop_partitions(spark: SparkSession, path: str, schema: T.StructType, partit
         spark.catalog.dropTempView(empty)
 
 
-def _with_keys_of(rows: DataFrame, keys: DataFrame, cols: Sequence[str], how: str) -> DataFrame:
-    """Semi or anti join on ``cols`` where NULL matches NULL; keys are renamed, as both
-    sides may stem from one table."""
-    other = keys.select([F.col(c).alias(f"__k{i}") for i, c in enumerate(cols)])
-    cond = None
-    for i, c in enumerate(cols):
-        term = F.col(c).eqNullSafe(F.col(f"__k{i}"))
-        cond = term if cond is None else cond & term
-    return rows.join(other, cond, how)
-
-
 def upsert(
     spark: SparkSession,
     batch: DataFrame,
@@ -171,11 +160,11 @@ def upsert(
         return batch
     stored = read_table(spark, path, schema)
     keys = batch.select(*k)
-    moved = _with_keys_of(stored, keys, k, "left_semi").select(partition_col)
+    moved = with_keys_of(stored, keys, k, "left_semi").select(partition_col)
     touched = moved.unionByName(batch.select(partition_col)).dropDuplicates()
     # One row per day label; rows without a label share the NULL partition and must match too.
-    in_touched = _with_keys_of(stored, F.broadcast(touched), [partition_col], "left_semi")
-    kept = _with_keys_of(in_touched, keys, k, "left_anti")
+    in_touched = with_keys_of(stored, F.broadcast(touched), [partition_col], "left_semi")
+    kept = with_keys_of(in_touched, keys, k, "left_anti")
     content = _staged(kept.unionByName(batch))
     # Partition labels (one per day) are few; list them before the old files go.
     left = [r[0] for r in moved.distinct().collect()]
@@ -200,7 +189,7 @@ def replace_rows(spark: SparkSession, rows: DataFrame, path: str, key: Sequence[
         wanted = wanted | F.col(partition_col).isNull()
     stored = read_table(spark, path, rows.schema).where(wanted)
     keys = rows.select(*k)
-    kept = _with_keys_of(stored, keys, k, "left_anti")
+    kept = with_keys_of(stored, keys, k, "left_anti")
     overwrite_partitions(_staged(kept.unionByName(rows)), path, partition_col)
 
 
