@@ -2,10 +2,11 @@
 by partition, compaction, and snapshot reads.
 
 Plain Parquet has no transaction log, so these operations assume one writer
-per table and are atomic per partition, not across partitions: each rewrite
-stages its rows (``DataFrame.checkpoint`` under the cluster's checkpoint
-folder), then Spark's dynamic partition overwrite swaps whole partitions, so a
-reader sees a partition's old files or its new ones, never a mix.
+per table. Each rewrite stages its rows first (``DataFrame.checkpoint`` under
+the cluster's checkpoint folder), then Spark's dynamic partition overwrite
+deletes a partition's old files and moves the new ones in. A reader can find
+the partition missing between these two steps, and a write that stops there
+has to be run again; a mix of old and new files never shows.
 """
 
 from __future__ import annotations
