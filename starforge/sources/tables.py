@@ -6,7 +6,7 @@ per table. Each rewrite stages its rows first (``DataFrame.checkpoint`` under
 the cluster's checkpoint folder), then Spark's dynamic partition overwrite
 deletes a partition's old files and moves the new ones in. A reader can find
 the partition missing between these two steps, and a write that stops there
-has to be run again; a mix of old and new files never shows.
+loses it, rows that the batch did not touch included: load it again from the logs.
 """
 
 from __future__ import annotations
