@@ -241,13 +241,60 @@ def test_toxic_documents_go_though_they_read_like_good_ones(spark):
     assert sum(keep[i] for i in held_out if i % 5) >= 310
 
 
+def test_ordinary_words_in_senseless_order_are_rejected(spark):
+    """The texts are made up for the test; the Chinese ones only count up and down."""
+    rng = random.Random(10)
+    words = [sentence(rng, 1)[:-1].lower() for _ in range(60)]
+    digits = "一二三四五六七八九十"
+
+    def text(i, shuffled):
+        at, out = rng.randrange(60), []
+        for _ in range(80):
+            out.append((digits if i % 2 else words)[at % (10 if i % 2 else 60)])
+            at += rng.choice((1, 1, 2))
+        rng.shuffle(out) if shuffled else None
+        return ("" if i % 2 else " ").join(out)
+
+    table = spark.createDataFrame([row(i, text(i, i >= 900), "ez"[i % 2]) for i in range(1000)], DOCS)
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(700)], "doc_id long, quality int, toxic int")
+    keep = {r["doc_id"]: r["keep"] for r in quality.scored(table, labels).collect()}
+    assert sum(keep[i] for i in range(700, 900)) >= 190 and not any(keep[i] for i in range(900, 1000))
+
+
 def test_model_probabilities_sum_to_one(spark):
-    grams = [(a * 64 + b, (a * b) % 4) for a in range(1, 9) for b in range(64)]
-    model = quality.probabilities(spark.createDataFrame(grams, "gram long, count long"), 2).collect()
-    sums = Counter()
-    for r in model:
-        sums[r["gram"] // 64] += r["p"]
-    assert all(total == pytest.approx(1) for total in sums.values()) and len(sums) == 8
+    """Over all words after each context, the unseen ones included; texts are scored by the same model."""
+    rng = random.Random(12)
+    texts = [" ".join(rng.choices("abcdefgh", k=rng.randint(1, 12))) for _ in range(40)]
+    table = spark.createDataFrame([(0, t) for t in texts], "toxic int, text string")
+    model, unseen = quality.probabilities(quality.ngram_counts(table, 3), 3)
+    rows = model.collect()
+    p = {r["gram"]: r["p"] for r in rows}
+    rest = {r["context"]: r["rest"] for r in rows if r["k"] > 1}
+    hashes = quality.Hashes()
+
+    def chance(*words):
+        """The last word's probability after the others, by the definition."""
+        if not words:
+            return unseen[0]
+        gram = gram_id(words)
+        return p[gram] if gram in p else rest.get(gram_id(words[:-1]), 1.0) * chance(*words[1:]) if len(words) > 1 else unseen[0]
+
+    def gram_id(words):
+        levels = [np.array([hashes[w] for w in words], "u8")]
+        for k in range(1, len(words)):
+            levels.append(quality.longer(levels[-1], levels[0][k:]))
+        return int(levels[-1].view("i8")[0])
+
+    vocabulary = [*"abcdefgh", quality.END, "never seen"]
+    for context in ((), ("a",), (quality.START,), ("a", "b"), (quality.START, "c"), ("h", "h")):
+        assert sum(chance(*context, w) for w in vocabulary) == pytest.approx(1)
+    text = spark.createDataFrame([(1, "a b zz c"), (2, "h")], "row long, text string")
+    values = quality.gram_values(model, unseen[0]).selectExpr("*", "0.0D AS gain")
+    got = {r["row"]: r["perplexity"] for r in quality.perplexities(text, values, 3).collect()}
+    for i, words in ((1, "a b zz c".split()), (2, ["h"])):
+        line = [quality.START, *words, quality.END]
+        logs = [np.log2(chance(*line[max(0, at - 2) : at + 1])) for at in range(1, len(line))]
+        assert got[i] == pytest.approx(2 ** -np.mean(logs))
 
 
 def test_neighbours_recall_ties_and_odd_vectors(spark):
