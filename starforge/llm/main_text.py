@@ -1,8 +1,8 @@
 """The main text of web pages by composite text density.
 
 The density of a node is its characters per tag, lowered by the share of link text. The node
-whose children have the largest sum of densities lies inside the article; going up from it
-while the density stays above the page's own gives the whole article.
+whose children have the largest sum of densities lies inside the article. The least density on
+the way from it up to the page is what other parts must reach to belong to the article too.
 """
 
 from __future__ import annotations
@@ -125,24 +125,37 @@ def measure(nodes: list[Node]) -> None:
             node.parent.total += node.density
 
 
-def article(nodes: list[Node]) -> Node:
-    """The root of the article: the node of largest density sum, or an ancestor that is as dense.
+def article(nodes: list[Node]) -> list[Node]:
+    """The roots of the article's parts, in page order.
 
-    An ancestor named article or main always counts; any other must be denser than the page.
+    If the node of largest density sum is inside an article or main element, the outermost of
+    these is the article. Else every block that is as dense as the threshold belongs to it,
+    without lists of links, which are marked as outside.
     """
-    inner = [n for n in nodes[1:] if not n.outside]
+    top = nodes[0]
+    inner = [n for n in nodes if not n.outside and n.tag not in INLINE]
     if not any(n.total for n in inner):
         marked = [n for n in inner if n.tag in ("article", "main") and n.chars]
-        return max(marked, key=lambda n: n.chars) if marked else nodes[0]
-    best = node = max(inner, key=lambda n: n.total)
-    threshold = 1.1 * nodes[0].density
-    climbing = True
-    while node.parent and node.parent.parent:
-        node = node.parent
-        climbing = climbing and node.density >= threshold
-        if climbing or node.tag in ("article", "main"):
-            best = node
-    return best
+        return [max(marked, key=lambda n: n.chars) if marked else top]
+    path = [best := max(inner, key=lambda n: n.total)]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    if landmarks := [n for n in path if n.tag in ("article", "main")]:
+        return [landmarks[-1]]
+    for n in inner:
+        if n not in path and n.link_tags > 1 and 2 * n.link_chars > n.chars:
+            n.outside = True
+    if best is top:
+        return [top]
+    threshold = min(n.density for n in path)
+    roots, covered = [], set()
+    for n in nodes[1:]:
+        if n.parent in covered:
+            covered.add(n)
+        elif not n.outside and n.tag not in INLINE and n.density >= threshold:
+            roots.append(n)
+            covered.add(n)
+    return roots
 
 
 def main_text(html: str | None) -> str:
@@ -150,7 +163,7 @@ def main_text(html: str | None) -> str:
     nodes = Tree(html or "").nodes
     measure(nodes)
     blocks, line = [], []
-    stack: list = [article(nodes)]
+    stack: list = article(nodes)[::-1]
     while stack:
         part = stack.pop()
         if isinstance(part, str):

@@ -208,6 +208,19 @@ def test_main_text():
     assert [main_text.main_text(x) for x in (None, "", "<p>", "just text")] == ["", "", "", "just text"]
 
 
+def test_main_text_of_several_sections_without_a_landmark():
+    rng = random.Random(11)
+    parts = [[sentence(rng, 50) for _ in range(5)] for _ in range(3)]
+    sections = "".join("<section>" + "".join(f"<p>{p}</p>" for p in part) + "</section>" for part in parts)
+    links = "<div>" + "".join(f'<p><a href="/{i}">Page {i}</a></p>' for i in range(9)) + "</div>"
+    wanted = "\n".join(p for part in parts for p in part)
+    assert main_text.main_text(f"<body><div>{sections}</div></body>") == wanted
+    assert main_text.main_text(f"<body>{links}<div>{sections}</div></body>") == wanted
+    assert main_text.main_text(f"<body><div>{links}<div>{sections}</div></div></body>") == wanted
+    flat = "".join(f"<p>{p}</p>" for p in parts[0])
+    assert main_text.main_text(f"<body>{flat}<p>Some <b>bold</b> words</p></body>") == "\n".join([*parts[0], "Some bold words"])
+
+
 def test_quality_on_held_out_documents(spark, nothing):
     rng = random.Random(6)
     good = [row(i, " ".join(sentence(rng, 9) for _ in range(8))) for i in range(300)]
