@@ -126,8 +126,8 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     """Writes one compressed archive per task under ``folder``; returns (path, records).
 
     ``folder`` must be reachable from all executors. A file counts only if it is in the
-    result, so what a failed or repeated task leaves behind is never read. Equal rows give one
-    record. An empty table gives no records.
+    result, so what a failed or repeated task leaves behind is never read. Every row gives a
+    record, equal rows equal ones. An empty table gives no records.
     """
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -152,8 +152,8 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     pages = pages.select("page_id", "url", "html")
     heads = stored(record_heads(pages, least_bytes), "warc-records")
     own = pages.withColumn("record", _record())
-    once = heads.where("record_type = 'response'").join(own, "record").dropDuplicates(["record"])
-    bare = own.select("page_id", "url", F.lit("").alias("html"), "record").join(heads.where("record_type = 'revisit'"), "record").distinct()
+    once = heads.where("record_type = 'response'").join(own, "record")
+    bare = own.select("page_id", "url", F.lit("").alias("html"), "record").join(heads.where("record_type = 'revisit'"), "record")
     return stored(chunked(once.unionByName(bare)).mapInPandas(write, "path string, records long"), "warc-files")
 
 

@@ -198,6 +198,14 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.read_archives(empty, str(tmp_path / "none")).count() == 0
 
 
+def test_repeated_pages_are_archived_as_often_as_they_come(spark, tmp_path):
+    pages = [(1, "a", "<p>one</p>")] * 3 + [(2, "b", "<p>one</p>")] * 2 + [(None, None, None)] * 2
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    files = warc.write_archives(table, str(tmp_path / "archives"))
+    got = Counter((r["page_id"], r["record_type"]) for r in warc.read_archives(files, str(tmp_path / "archives")).collect())
+    assert got == {(1, "response"): 3, (2, "revisit"): 2, (None, "response"): 2}
+
+
 def test_main_text():
     side = '<nav><a href="/">Home page</a></nav><div class="cookie-notice">We use cookies on this site, please agree</div>'
     story = "<h1>A &amp; B</h1><p>First  <b>bold</b>\n line<p>Second line of the story, long enough<br>to count"
