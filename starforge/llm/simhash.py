@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.components import connected
-from starforge.llm.tables import read, stored
+from starforge.llm.tables import read, row_key, stored
 
 BITS = 64
 
@@ -129,22 +129,25 @@ def near_links(prints: DataFrame, radius: int = 4, group: int = 4096) -> DataFra
 def near_duplicate_groups(
     docs: DataFrame, shingle: int = 4, radius: int = 4, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """doc_id, print (the fingerprint) and component_id of every row.
+    """doc_id, text_hash, print (the fingerprint), component_id and root of every row.
 
     component_id is the smallest id among all documents that links of at most ``radius``
-    differing bits reach. Null, empty and blank texts have fingerprint 0 and link like any
-    other. Equal rows come back as often as they came; an empty table gives an empty result.
+    differing bits reach, null if none has an id; root names the group in any case. Null, empty
+    and blank texts have fingerprint 0 and link like any other. Equal rows come back as often as
+    they came; an empty table gives an empty result.
     """
     mark = F.pandas_udf(lambda texts: texts.map(lambda t: fingerprint(t, shingle)).astype("int64"), "long")
-    marked = stored(docs.select(F.col(doc_id).alias("doc_id"), mark(F.col(text)).alias("print")), "simhash")
+    marked = stored(
+        docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), mark(F.col(text)).alias("print")), "simhash"
+    )
     classes = stored(marked.groupBy("print").agg(F.min("doc_id").alias("first_id")), "simhash-classes")
     roots = connected(near_links(classes.select("print"), radius))
     placed = classes.join(roots, classes["print"] == roots["node"], "left").select(
         "print", "first_id", F.coalesce("root", "print").alias("root")
     )
     least = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    members = stored(placed.join(least, "root").select("print", "component_id"), "simhash-members")
-    return marked.join(members, "print").select("doc_id", "print", "component_id")
+    members = stored(placed.join(least, "root").select("print", "component_id", "root"), "simhash-members")
+    return marked.join(members, "print").select("doc_id", "text_hash", "print", "component_id", "root")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,10 +158,17 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its near-duplicate group.
+    """One row of ``docs`` from each near-duplicate group: that of the smallest id, and of its texts one.
 
-    Rows without an id stay, since no group can name them.
+    Rows without an id come last. Of equal rows one stays.
     """
     groups = near_duplicate_groups(docs.select("doc_id", "text"))
-    later = groups.where(F.col("doc_id") > F.col("component_id")).select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti")
+    key = F.struct(F.col("doc_id").alias("id"), "text_hash")
+    rows = groups.groupBy("root", key.alias("_kept")).agg(F.count("*").alias("_rows"))
+    first = F.struct(F.col("_kept.id").isNull(), "_kept")
+    kept = stored(rows.groupBy("root").agg(F.min_by(F.struct("_kept", "_rows"), first).alias("_one")).select("_one.*"), "simhash-kept")
+
+    def found(which: str) -> DataFrame:
+        return docs.withColumn("_key", row_key()).join(kept.where(which), F.col("_key") == F.col("_kept"), "left_semi")
+
+    return found("_rows = 1").unionByName(found("_rows > 1").dropDuplicates(["_key"])).drop("_key")

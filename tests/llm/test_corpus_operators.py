@@ -93,10 +93,19 @@ def test_near_duplicates_equal_all_pairs(docs, nothing):
     assert all(r["component_id"] == least.get(top(r["print"] & (2**64 - 1))) for r in rows)
     assert {r["component_id"] for r in rows if r["doc_id"] in (102, 103, 104)} == {102}
     kept = [r["doc_id"] for r in simhash.one_of_each_group(docs).collect()]
-    assert 100 not in kept and kept.count(5) == 2 and None in kept
+    assert 100 not in kept and kept.count(5) == 1 and None in kept
+    assert len(kept) == len({top(p) for p in prints})
     assert simhash.near_duplicate_groups(nothing).count() == 0
 
 
+def test_one_row_of_each_group_stays_without_ids_too(spark):
+    rng = random.Random(13)
+    one, two, three = (sentence(rng, 40) for _ in range(3))
+    rows = [row(None, one), row(None, one), row(7, two), row(7, two), row(None, two), row(7, three)]
+    kept = simhash.one_of_each_group(spark.createDataFrame(rows, DOCS)).collect()
+    assert Counter((r["doc_id"], r["text"]) for r in kept) == {(None, one): 1, (7, two): 1, (7, three): 1}
+
+
 def test_balls_of_half_the_radius_find_every_pair():
     rng = np.random.default_rng(2)
     base = rng.integers(0, 2**63, 40, dtype="u8")
@@ -241,6 +250,9 @@ def test_quality_on_held_out_documents(spark, nothing):
     keep = {r["doc_id"]: r["keep"] for r in rows}
     assert sum(keep[i] for i in range(200, 300)) >= 95 and not any(keep[1000 + i] for i in range(40)) and not keep[5000]
     assert quality.scored(nothing, labels).count() == 0
+    shared = [row(None, good[250][1]), row(None, bad[0][1]), row(260, bad[1][1])]
+    left = Counter(r["doc_id"] for r in quality.good_documents(table.union(spark.createDataFrame(shared, DOCS)), labels).collect())
+    assert left[None] == 1 and left[260] == 1 and left[1000] == 0
     assert quality.scored(table, labels.where("doc_id < 0")).where("keep").count() == 341
 
 
