@@ -8,6 +8,10 @@ permutation of the source's block numbers. Every block is taken once before any
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -78,9 +82,9 @@ def mixed(
 ) -> tuple[DataFrame, DataFrame]:
     """(pieces, drawn): documents cut into blocks, and the blocks that each shard of the mix takes.
 
-    pieces: key, doc_id, size, source_no, source_size, target, start, block, words. A
-    document without words has one piece without a block. drawn: see ``slots``. They join on
-    (source_no, block).
+    pieces: key, doc_id, size, source_no, source_size, target, start, block, skipped (words of
+    the document before the piece), words. A document without words has one piece without a
+    block. drawn: see ``slots``. They join on (source_no, block).
     """
     sized = stored(
         docs.select(
@@ -103,23 +107,64 @@ def mixed(
     numbered = numbered.withColumn("_bucket", F.pmod(F.xxhash64("key"), F.lit(spread(sized.count()))))
     stream = running_start(numbered, ["source_no"], "_bucket", ["key"], "size", "start")
     first, last = F.floor(F.col("start") / block), F.floor((F.col("start") + F.col("size") - 1) / block)
-    pieces = stream.withColumn(
-        "block", F.explode_outer(F.when(F.col("size") > 0, F.sequence(first, last)))
-    ).withColumn(
-        "words",
-        F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block) - F.greatest("start", F.col("block") * block),
+    pieces = (
+        stream.withColumn("block", F.explode_outer(F.when(F.col("size") > 0, F.sequence(first, last))))
+        .withColumn("skipped", F.greatest("start", F.col("block") * block) - F.col("start"))
+        .withColumn("words", F.least("size", (F.col("block") + 1) * block - F.col("start")) - F.col("skipped"))
     )
     return pieces.drop("_bucket"), slots(sources, n_shards, seed)
 
 
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(source_no, block, start, text) for every piece of the batches' (source_no, start, text, parts)."""
+    word = re.compile(WORD)
+    for batch in batches:
+        sources, blocks, starts, texts = [], [], [], []
+        for source, start, text, parts in zip(*(column.to_pylist() for column in batch.columns)):
+            spans = [m.span() for m in word.finditer(text)]
+            for part in parts:
+                sources.append(source)
+                blocks.append(part["block"])
+                starts.append(start)
+                texts.append(text[spans[part["skipped"]][0] : spans[part["skipped"] + part["words"] - 1][1]])
+        columns = [pa.array(sources, pa.int32()), pa.array(blocks, pa.int64()), pa.array(starts, pa.int64()), pa.array(texts, pa.string())]
+        yield pa.RecordBatch.from_arrays(columns, ["source_no", "block", "start", "text"])
+
+
+def packed(docs: DataFrame, pieces: DataFrame, drawn: DataFrame) -> DataFrame:
+    """The mix itself: shard, source_no, slot, block and the block's text, one row per slot.
+
+    ``pieces`` and ``drawn`` are those of ``mixed`` for ``docs``. Documents that meet in a block
+    are a blank line apart; white space inside a piece stays.
+    """
+    parts = (
+        pieces.where("size > 0")
+        .groupBy("key", "source_no", "start")
+        .agg(F.collect_list(F.struct("block", "skipped", "words")).alias("parts"))
+    )
+    texts = docs.select(row_key().alias("key"), "text").dropDuplicates(["key"])
+    cut = (
+        parts.join(texts.hint("merge"), "key")
+        .select("source_no", "start", "text", "parts")
+        .mapInArrow(_cut, "source_no int, block long, start long, text string")
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("start", "text")))
+    blocks = cut.groupBy("source_no", "block").agg(F.array_join(in_order["text"], "\n\n").alias("text"))
+    return drawn.hint("merge").join(blocks, ["source_no", "block"]).select("shard", "source_no", "slot", "block", "text")
+
+
 def words_taken(docs: DataFrame, **how) -> DataFrame:
+    """How many words the mix of ``docs`` takes from each, see ``counted``. Keyword arguments are those of ``mixed``."""
+    return counted(*mixed(docs, **how))
+
+
+def counted(pieces: DataFrame, drawn: DataFrame) -> DataFrame:
     """One row per document row: key, doc_id, size, source_size, target, taken.
 
     taken counts the words that the mix takes from the document, repeats included, at most
     three times its size. Documents without words are taken 0 times; a null source is a
-    source of its own. Equal rows each have their part. Keyword arguments are those of ``mixed``.
+    source of its own. Equal rows each have their part. ``drawn`` may be the packed mix.
     """
-    pieces, drawn = mixed(docs, **how)
     # Spark takes the slots for as small as the table of sources that they unfold from.
     times = drawn.groupBy("source_no", "block").agg(F.count("*").alias("times")).hint("merge")
     own = ["key", "doc_id", "size", "source_size", "target", "source_no", "start"]
@@ -148,5 +193,7 @@ def mixed_documents(docs: DataFrame, seed: int = 7) -> DataFrame:
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of every document a mix of all sources by weight takes."""
-    return words_taken(read(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+    """Packs a mix of all sources by weight, and tells how many words of every document it holds."""
+    docs = read(spark, folder, "documents")
+    pieces, drawn = mixed(docs)
+    return counted(pieces, stored(packed(docs, pieces, drawn), "mix-blocks")).select("doc_id", "size", "source_size", "target", "taken")

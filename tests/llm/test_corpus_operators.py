@@ -154,6 +154,19 @@ def test_mix_meets_targets(docs, nothing):
     assert mixing.words_taken(nothing).count() == 0 and mixing.mixed_documents(nothing).count() == 0
 
 
+def test_mix_holds_the_text_of_its_blocks(docs, nothing):
+    pieces, drawn = mixing.mixed(docs, block=8, n_shards=4)
+    mix = mixing.packed(docs, pieces, drawn).collect()
+    place = ["shard", "source_no", "slot", "block"]
+    assert Counter(tuple(r[c] for c in place) for r in mix) == Counter(tuple(r[c] for c in place) for r in drawn.collect())
+    streams, text = defaultdict(list), {r["doc_id"]: r["text"] for r in docs.collect()}
+    for r in sorted(pieces.where("size > 0").select("source_no", "start", "doc_id").distinct().collect()):
+        streams[r["source_no"]] += text[r["doc_id"]].split()
+    assert {r["shard"] for r in mix} == {0, 1, 2, 3}
+    assert all(r["text"].split() == streams[r["source_no"]][8 * r["block"] : 8 * r["block"] + 8] for r in mix)
+    assert mixing.packed(nothing, *mixing.mixed(nothing)).count() == 0
+
+
 def test_targets_reshare_what_is_over(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 500), ("c", 490), (None, 0)], "source string, source_size long")
     got = {r["source"]: r["target"] for r in mixing.targets(sizes, (5, 2, 1)).collect()}
