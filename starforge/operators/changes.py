@@ -118,7 +118,8 @@ def with_validity(
 ) -> DataFrame:
     """Adds [valid_from, valid_to): each version ends where the key's next one starts.
 
-    valid_to is NULL for the key's last version. NULL keys form one key.
+    valid_to is NULL for the key's last version. A version without a time
+    comes first. NULL keys form one key.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(time).asc_nulls_last())
+    w = Window.partitionBy(*keys).orderBy(F.col(time).asc_nulls_first())
     return df.withColumn(valid_from, F.col(time)).withColumn(valid_to, F.lead(time).over(w))

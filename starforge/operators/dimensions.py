@@ -50,10 +50,11 @@ def scd2(
     """Type 2 dimension from one row per (key, time): every row is a version.
 
     sys_valid_to is the key's next start (the sentinel when none) and the
-    last version is current. ``extra`` columns ride along after the system
+    last version is current. A version without a time comes first: it ends
+    where the earliest dated one starts. ``extra`` columns ride along after the system
     columns.
     """
-    w = Window.partitionBy(*key).orderBy(F.col(time).asc_nulls_last())
+    w = Window.partitionBy(*key).orderBy(F.col(time).asc_nulls_first())
     nxt = F.lead(time).over(w)
     is_current, valid_to = open_interval_flag(nxt)
     keyed = versions.select(

@@ -7,15 +7,12 @@ loading the days one by one. Unresolved keys become -1.
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = -1
-#: Stands for all days at once, for children that landed before their own event day.
-ANY_DAY = _dt.date(1000, 1, 1)
 
 
 def fill_unknown_key(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -80,60 +77,89 @@ def lookup_as_of(
     """Left as-of join: the key of the version with the greatest start time
     not after ``at`` (and, with arrivals, landed by the child's arrival day).
 
-    Row count is kept; no row id or cross product is needed. Versions are
-    copied onto each day they can answer for (from their own day until the
-    day of the next version that every later child must see) and folded into
-    one small array per (key, day). Each child then joins exactly one
-    (key, day) bucket, a many-to-one equi-join that keeps a hot key's children
-    spread over tasks (AQE splits a skewed bucket), and picks its version with
-    array functions on the JVM. Children that landed before their own event
-    day cannot use the day buckets and take the key's whole version list.
-
-    ``log`` may name rows that ``df`` was taken from, with the same key and time columns. Days
-    are then bounded by a scan of these two columns, and ``df`` is computed only once.
+    Rows and versions of a key are merged in time order, one day at a time: a
+    window takes the latest version so far. So a busy key spreads over as many
+    tasks as it has days, and only the last version before a day is carried
+    into it, to days that have rows. Row count is kept.
+
+    Every child can see the versions that landed on their own day. The few that
+    landed on another are looked up in a second step, among those that follow
+    the version found in the first; they may be the better answer.
+
+    ``log`` may name rows that ``df`` was taken from, with the same key, time and arrival
+    columns. The days are then found by a scan of these columns, and ``df`` is computed only once.
     """
-    k, u, s = version_on, version_time, version_skey
-    a = version_arrival
-    vcols = [F.col(k).alias("__k"), F.col(u).alias("__u"), F.col(s).alias("__s")]
-    vcols.append((F.col(a) if a else F.lit(None).cast("string")).alias("__a"))
-    v = versions.select(*vcols).where(F.col("__u").isNotNull())
+    v = versions.select(
+        F.col(version_on).alias("__k"),
+        F.col(version_time).alias("__u"),
+        F.col(version_skey).alias("__s"),
+        (F.col(version_arrival) if version_arrival else F.lit(None).cast("string")).alias("__a"),
+    ).where(F.col("__u").isNotNull())
     if not null_safe:
         v = v.where(F.col("__k").isNotNull())
+    own_day = F.date_format("__u", "yyyyMMdd")
+    punctual = F.col("__a").isNull() | (F.col("__a") == own_day)
+    # A row that landed before its own day saw only what had landed until then.
+    early = F.coalesce(F.col(arrival) < F.date_format(at, "yyyyMMdd"), F.lit(False)) if arrival else F.lit(False)
+    end_of_arrival = F.to_date(arrival, "yyyyMMdd").cast("timestamp_ntz") + F.expr("INTERVAL '23:59:59.999999' HOUR TO SECOND") if arrival else None
+    until = F.when(early, end_of_arrival).otherwise(F.col(at)) if arrival else F.col(at)
+
+    merged = _latest_by_day(df, v.where(punctual) if arrival else v, on, until, log if log is not None else df)
+    best = F.col("__best")
+    if arrival:
+        merged = _with_unpunctual(merged, v.where(punctual), v.where(~punctual), on, early)
+        seen = F.filter(
+            F.concat(F.coalesce("__late", F.array()), F.coalesce("__ahead", F.array())),
+            lambda x: (x["u"] <= F.col(at)) & (x["a"] <= F.col(arrival)) & (best.isNull() | (x["u"] > best["u"])),
+        )
+        skey = F.coalesce(F.array_max(seen)["s"], best["s"])
+    else:
+        skey = best["s"]
+    if missing is not None:
+        skey = F.coalesce(skey, F.lit(missing).cast("bigint"))
+    return merged.withColumn(name, skey).drop("__best", "__late", "__ahead")
+
+
+def _latest_by_day(df: DataFrame, v: DataFrame, on: str, until: Column, log: DataFrame) -> DataFrame:
+    """df with ``__best``, the version (u, s) of its key with the greatest u not after ``until``."""
+    version = F.struct(F.col("__u").alias("u"), F.col("__s").alias("s"))
+    v = v.select("__k", F.to_date("__u").alias("__d"), F.col("__u").alias("__t"), version.alias("__v"))
+    # One row per key and day that has versions or rows, then the last version before that day.
+    asked = log.select(F.col(on).alias("__k"), F.to_date(until).alias("__d"))
+    days = v.select("__k", "__d", "__v").unionByName(asked, allowMissingColumns=True).groupBy("__k", "__d").agg(F.max("__v").alias("__v"))
+    earlier = Window.partitionBy("__k").orderBy("__d").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        days.select("__k", "__d", F.last("__v", ignorenulls=True).over(earlier).alias("__v"))
+        .where(F.col("__v").isNotNull())
+        .withColumn("__t", F.lit(None).cast("timestamp_ntz"))
+    )
+    rows = df.select(F.col(on).alias("__k"), F.to_date(until).alias("__d"), until.alias("__t"), F.struct(*df.columns).alias("__row"))
+    line = rows.unionByName(v, allowMissingColumns=True).unionByName(carried, allowMissingColumns=True)
+    in_order = (
+        Window.partitionBy("__k", "__d")
+        .orderBy(F.col("__t").asc_nulls_first(), F.col("__row").isNotNull())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    latest = line.withColumn("__best", F.last("__v", ignorenulls=True).over(in_order))
+    return latest.where(F.col("__row").isNotNull()).select("__row.*", "__best")
 
-    # Only keys that have children matter; each needs buckets up to its latest child day.
-    children = df if log is None else log
-    horizon = children.groupBy(F.col(on).alias("__hk")).agg(F.max(F.to_date(at)).alias("__last"))
-    v = v.join(horizon, F.col("__k").eqNullSafe(F.col("__hk"))).drop("__hk")
-
-    day0 = F.to_date("__u")
-    # A version every later child must see: landed no later than its own day.
-    certain = F.col("__a").isNull() | (F.col("__a") <= F.date_format("__u", "yyyyMMdd"))
-    following = Window.partitionBy("__k").orderBy(F.col("__u").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    v = v.withColumn("__end", F.min(F.when(certain, day0)).over(following))
-
-    last = F.least(F.coalesce(F.col("__end"), F.col("__last")), F.col("__last"))
-    days = (
-        v.where(day0 <= last)
-        .select("__k", "__u", "__a", "__s", F.explode(F.sequence(day0, last)).alias("__d"))
+
+def _with_unpunctual(df: DataFrame, punctual: DataFrame, others: DataFrame, on: str, early: Column) -> DataFrame:
+    """Adds the versions (u, a, s) that landed on another day than their own and may be a row's answer.
+
+    ``__late``: those between the row's best version and the next punctual one. ``__ahead``: for rows
+    that landed before their own day, versions that did so too.
+    """
+    version = F.struct(F.col("__u").alias("u"), F.col("__a").alias("a"), F.col("__s").alias("s"))
+    placed = _latest_by_day(others, punctual, "__k", F.col("__u"), others)
+    late = placed.groupBy(F.col("__k").alias("__lk"), F.col("__best.u").alias("__after")).agg(F.collect_list(version).alias("__late"))
+    ahead = (
+        others.where(F.col("__a") < F.date_format("__u", "yyyyMMdd"))
+        .groupBy(F.col("__k").alias("__ak"))
+        .agg(F.collect_list(version).alias("__ahead"))
+    )
+    follows = F.col(on).eqNullSafe(F.col("__lk")) & F.col("__best.u").eqNullSafe(F.col("__after"))
+    return (
+        df.join(late, follows, "left").drop("__lk", "__after")
+        .join(ahead, early & F.col(on).eqNullSafe(F.col("__ak")), "left").drop("__ak")
     )
-    cand = F.struct(F.col("__u").alias("u"), F.col("__a").alias("a"), F.col("__s").alias("s"))
-    child_day = F.to_date(at)
-    if arrival is not None:
-        days = days.unionByName(v.select("__k", "__u", "__a", "__s", F.lit(ANY_DAY).alias("__d")))
-        child_day = F.when(F.col(arrival) < F.date_format(at, "yyyyMMdd"), F.lit(ANY_DAY)).otherwise(child_day)
-    buckets = days.groupBy("__k", "__d").agg(F.collect_list(cand).alias("__c"))
-
-    def pick(cands: Column) -> Column:
-        t = F.col(at)
-        if arrival is not None:
-            ok = lambda x: (x["u"] <= t) & (x["a"].isNull() | (x["a"] <= F.col(arrival)))
-        else:
-            ok = lambda x: x["u"] <= t
-        best = F.array_max(F.filter(cands, ok))
-        if missing is None:
-            return best["s"]
-        return F.coalesce(best["s"], F.lit(missing).cast("bigint"))
-
-    same_key = F.col(on).eqNullSafe(F.col("__k")) if null_safe else F.col(on) == F.col("__k")
-    joined = df.join(buckets, same_key & (child_day == F.col("__d")), "left")
-    return joined.withColumn(name, pick(F.col("__c"))).drop("__k", "__d", "__c")

@@ -17,7 +17,8 @@ later load or a replay of an old day look parents up exactly as they were.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +31,7 @@ from starforge.operators.dimensions import scd2
 from starforge.operators.lookups import lookup, lookup_as_of
 from starforge.operators.snapshots import daily_closing, month_to_date_average
 from starforge.sources.readers import Source, parse_json_lines, read_or_empty
-from starforge.sources.tables import _exists, drop_partitions, keep_schema, overwrite_partitions, read_table
+from starforge.sources.tables import overwrite_partitions, read_table, replace_all
 
 # Declared schemas of the landed logs (the feed is raw JSON text lines).
 LOG_SCHEMAS = {
@@ -420,38 +421,8 @@ def table_path(root: str, name: str) -> str:
     return f"{root}/{name}"
 
 
-# Stored schemas by path: a table keeps its schema for life, so it is read once
-# per process and later reads skip the footer scan (they still list the files).
-_SCHEMAS: dict[str, T.StructType] = {}
-
-
 def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
-    path = table_path(root, name)
-    known = _SCHEMAS.get(path)
-    if known is not None:
-        return read_table(spark, path, known)
-    df = read_table(spark, path)
-    _SCHEMAS[path] = df.schema
-    return df
-
-
-def replace_table(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Writes a table's whole content by day partition.
-
-    The first write creates it; later writes replace the partitions present
-    and remove the partitions that no longer hold rows, through Spark's own
-    partition overwrite.
-    """
-    if not _exists(spark, path):
-        df.hint("rebalance", "sys_partition").write.partitionBy("sys_partition").parquet(path)
-        keep_schema(spark, df, path, "sys_partition")
-        return
-    before = {r[0] for r in read_table(spark, path).select("sys_partition").distinct().collect()}
-    staged = df.checkpoint(eager=True)
-    staged.hint("rebalance", "sys_partition").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("sys_partition").parquet(path)
-    after = {r[0] for r in staged.select("sys_partition").distinct().collect()}
-    schema = read_table(spark, path).schema
-    drop_partitions(spark, path, schema, "sys_partition", list(before - after))
+    return read_table(spark, table_path(root, name))
 
 
 def store_quarantine(logs: BankLogs, root: str) -> str:
@@ -514,16 +485,37 @@ def backfill(
 def build_tables(
     spark: SparkSession, logs: BankLogs, root: str, names: list[str], load_time: Column | None = None
 ) -> dict[str, str]:
-    """Loads exactly the named tables, in the order given; parents are read from root."""
+    """Loads exactly the named tables, parents first; other parents are read from root."""
     lt = load_time if load_time is not None else audit_timestamp()
-    out = {}
-    for name in names:
-        path = table_path(root, name)
+
+    def load(name: str) -> None:
         if name == "customers_dim":
             store_quarantine(logs, root)
-        replace_table(spark, build_table(spark, logs, root, name, lt), path)
-        out[name] = path
-    return out
+        replace_all(build_table(spark, logs, root, name, lt), table_path(root, name), "sys_partition")
+
+    side_by_side(names, load)
+    return {name: table_path(root, name) for name in names}
+
+
+def side_by_side(names: Sequence[str], load: Callable[[str], None]) -> None:
+    """Calls ``load`` for each table once its parents among ``names`` are loaded.
+
+    Tables that don't depend on each other load at the same time, so that one's small last tasks
+    don't leave the cluster idle. ``names`` are in load order; the first failure is raised, and
+    tables below it aren't loaded.
+    """
+    jobs: dict[str, Future] = {}
+
+    def after_parents(name: str, parents: list[Future]) -> None:
+        for parent in parents:
+            parent.result()
+        load(name)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        for name in names:
+            jobs[name] = pool.submit(after_parents, name, [jobs[p] for p in PARENTS[name] if p in jobs])
+    for job in jobs.values():
+        job.result()
 
 
 def table_counts(spark: SparkSession, root: str, tables: list[str] | None = None) -> DataFrame:

@@ -54,7 +54,7 @@ def _once(log: str, key: str, time: str, rest: list[str]) -> str:
 
 
 def _intervals(key: str) -> str:
-    nxt = f"lead(updated_time) OVER (PARTITION BY {key} ORDER BY updated_time)"
+    nxt = f"lead(updated_time) OVER (PARTITION BY {key} ORDER BY updated_time NULLS FIRST)"
     return (
         f"updated_time AS sys_valid_from, coalesce({nxt}, {_END}) AS sys_valid_to, "
         f"{nxt} IS NULL AS sys_is_current, strftime(updated_time, '%Y%m%d') AS sys_partition"

@@ -166,7 +166,7 @@ def address_validity(spark: SparkSession, folder: str) -> DataFrame:
 
 ADDRESS_VALIDITY_SQL = """
 SELECT address_id, updated_time AS valid_from,
-       lead(updated_time) OVER (PARTITION BY address_id ORDER BY updated_time) AS valid_to
+       lead(updated_time) OVER (PARTITION BY address_id ORDER BY updated_time NULLS FIRST) AS valid_to
 FROM (SELECT DISTINCT address_id, updated_time FROM address_log)
 """
 

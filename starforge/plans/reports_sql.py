@@ -76,7 +76,7 @@ FROM daily_account_closing_balance_mart WHERE sys_partition = '20240330'
 BRANCHES_CLOSED_IN_MARCH_SQL = """
 WITH stored AS (
   SELECT branch_id, updated_time AS t
-  FROM (SELECT *, row_number() OVER (PARTITION BY branch_id ORDER BY updated_time DESC NULLS FIRST) AS rn
+  FROM (SELECT *, row_number() OVER (PARTITION BY branch_id ORDER BY updated_time DESC NULLS LAST) AS rn
         FROM branch_log WHERE ymd < '20240301')
   WHERE rn = 1)
 SELECT s.branch_id, s.t, s.t, min(i.updated_time), false

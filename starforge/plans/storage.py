@@ -21,7 +21,18 @@ from starforge.plans.logs import read_log
 from starforge.session import run_folder
 from starforge.sources.readers import Source, read, read_date_range
 from starforge.sources.sinks import Sink, write
-from starforge.sources.tables import append, compact, data_files, overwrite_partitions, read_table, upsert
+from starforge.sources.tables import (
+    append,
+    compact,
+    data_files,
+    merged,
+    overwrite_partitions,
+    pointer,
+    read_table,
+    replace_all,
+    upsert,
+    write_beside,
+)
 
 # How each text format writes and reads zone-less millisecond times.
 TIME_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSS"}
@@ -162,6 +173,33 @@ def address_upsert_moving(spark: SparkSession, folder: str) -> DataFrame:
     return _address_upsert(spark, folder, "sys_partition").select("address_id", "updated_time", "sys_partition")
 
 
+def address_upsert_stopped(spark: SparkSession, folder: str, since: str = "20240301") -> DataFrame:
+    """What readers of addresses_dim find after an upsert stopped half way, and after it ran again.
+
+    The rows landed from ``since`` on are upserted into the table of the earlier ones. The first try
+    ends when half of the partitions it touches are written.
+    """
+    logs = bank.BankLogs.read(spark, folder)
+    root = run_folder(spark, "stopped-upsert")
+    lt = audit_timestamp()
+    bank.build_tables(spark, logs.where(lambda day: day < since), root, ["addresses_dim"], lt)
+    path = bank.table_path(root, "addresses_dim")
+
+    def seen(moment: str) -> DataFrame:
+        rows = read_table(spark, path).select(F.lit(moment).alias("moment"), "address_id", "city", "updated_time", "sys_partition")
+        return rows.checkpoint(eager=True)
+
+    late = logs.address_log.where(F.col("ymd") >= since)
+    batch = bank.scd1_table(late, "address_id", "address_skey", lt, stored=read_table(spark, path)).persist()
+    content, touched = merged(spark, batch, path, ["address_skey"], "sys_partition")
+    first = sorted(day for day in touched if day is not None)[: len(touched) // 2]
+    write_beside(content.where(F.col("sys_partition").isin(first)), path, "sys_partition", number=pointer(spark, path)["number"] + 1)
+    stopped = seen("stopped")
+    upsert(spark, batch, path, ["address_skey"], "sys_partition")
+    batch.unpersist()
+    return stopped.unionByName(seen("finished"))
+
+
 def daily_appends(spark: SparkSession, folder: str) -> DataFrame:
     """transaction_log appended one arrival day at a time into event-day partitions."""
     log = read_log(spark, folder, "transaction_log").withColumn(
@@ -175,15 +213,11 @@ def daily_appends(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compacted(spark: SparkSession, folder: str, slice_rows: int = 1000) -> DataFrame:
-    """transaction_log landed in files of at most ``slice_rows`` rows per ymd, then compacted."""
+    """transaction_log appended day by day in files of at most ``slice_rows`` rows, then compacted."""
     log = read_log(spark, folder, "transaction_log")
     path = f"{run_folder(spark, 'compact')}/transactions"
-    (
-        log.repartition("ymd")
-        .write.option("maxRecordsPerFile", slice_rows)
-        .partitionBy("ymd")
-        .parquet(path)
-    )
+    for day in sorted(r[0] for r in log.select("ymd").distinct().collect()):
+        append(log.where(F.col("ymd") == day), path, "ymd", rows_per_file=slice_rows)
     compact(spark, path, "ymd")
     return read_table(spark, path).select(*log.columns)
 
@@ -240,7 +274,7 @@ def snapshot_days_overwritten(spark: SparkSession, folder: str, days: tuple[str,
     cols = ["account_number", "date_str", "closing_balance", "sys_partition"]
     snap = warehouse.closing_balance_snapshot(spark, folder).select(*cols)
     path = f"{run_folder(spark, 'dynamic')}/closing"
-    write(snap, Sink("parquet", path, mode="error", partition_by=["sys_partition"]))
+    replace_all(snap, path, "sys_partition")
     batch = snap.where(F.col("sys_partition").isin(list(days)) & (F.col("account_number") % 2 == 0)).withColumn(
         "closing_balance", F.lit(None).cast("double")
     )
@@ -255,3 +289,13 @@ UNION ALL
 SELECT account_number, date_str, CAST(NULL AS DOUBLE), sys_partition FROM s
 WHERE sys_partition IN ('20240330', '20240331') AND account_number % 2 = 0
 """
+
+_ADDRESSES = """
+SELECT '{moment}' AS moment, address_id, city, updated_time, strftime(updated_time, '%Y%m%d') AS sys_partition FROM ({rows})
+"""
+
+# The table before the stopped upsert, and after the finished one.
+ADDRESS_UPSERT_STOPPED_SQL = " UNION ALL ".join(
+    _ADDRESSES.format(moment=moment, rows=_LATEST_ADDRESS.format(cond=cond))
+    for moment, cond in (("stopped", "ymd < '20240301'"), ("finished", "true"))
+)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from starforge.operators.changes import dedup_key_time
 from starforge.plans.bank import LOG_SCHEMAS
 from starforge.session import checkpoint_root
-from starforge.sources.tables import _exists, drop_partitions, overwrite_partitions, read_table
+from starforge.sources.tables import _exists, drop_partitions, labels, overwrite_partitions, read_table
 from starforge.streaming.landing import read_landing, run_to_end
 
 DAY = "event_label"
@@ -46,7 +46,7 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _stored_labels(spark: SparkSession, path: str) -> list[str]:
-    return _labels(_read(spark, path), DAY) if _exists(spark, path) else []
+    return labels(spark, path)
 
 
 def _label_after(label: str, days: int) -> str:
@@ -87,7 +87,7 @@ def stream_daily_totals(
         # Pending rows of days closed by an earlier, committed batch are no longer needed.
         stale = [d for d in _stored_labels(spark, pending_path) if d in closed]
         if stale:
-            drop_partitions(spark, pending_path, _read(spark, pending_path).schema, DAY, stale)
+            drop_partitions(spark, pending_path, stale)
 
         event_day = F.to_date("transaction_timestamp")
         lateness = F.datediff(F.to_date("ymd", "yyyyMMdd"), event_day)
@@ -102,10 +102,10 @@ def stream_daily_totals(
         touched = _labels(rows, DAY)
         if touched:
             merged = rows
-            if _exists(spark, pending_path):
-                merged = read_table(spark, pending_path, rows.schema).where(F.col(DAY).isin(touched)).unionByName(rows)
+            if _stored_labels(spark, pending_path):
+                merged = read_table(spark, pending_path, rows.schema, only=touched).unionByName(rows)
             winners = dedup_key_time(merged, ["transaction_id"], "transaction_timestamp")
-            overwrite_partitions(winners.checkpoint(eager=True), pending_path, DAY)
+            overwrite_partitions(winners, pending_path, DAY)
 
         seen = df.agg(F.max("ymd")).first()[0]
         if seen is not None:

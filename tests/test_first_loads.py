@@ -7,6 +7,7 @@ import pytest
 
 from starforge.plans import bank, declarative, logs, warehouse
 from starforge.plans.bank import LOG_SCHEMAS
+from starforge.sources.tables import read_table
 
 
 def land(spark, folder, *rows):
@@ -20,9 +21,9 @@ def test_missing_logs_give_empty_tables(spark, tmp_path):
     land(spark, tmp_path, ("A1", "2024-01-01", "20240101"))
     root = str(tmp_path / "warehouse")
     loaded = bank.backfill(spark, bank.BankLogs.read(spark, str(tmp_path)), root, ["branches_dim"])
-    counts = {t: spark.read.parquet(path).count() for t, path in loaded.items()}
+    counts = {t: read_table(spark, path).count() for t, path in loaded.items()}
     assert counts == {"branch_types_dim": 0, "addresses_dim": 1, "branches_dim": 0}
-    assert set(bank.COLUMNS["branches_dim"]) <= set(spark.read.parquet(loaded["branches_dim"]).columns)
+    assert set(bank.COLUMNS["branches_dim"]) <= set(read_table(spark, loaded["branches_dim"]).columns)
 
 
 def test_new_files_are_noticed_within_a_session(spark, tmp_path):
