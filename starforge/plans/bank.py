@@ -17,9 +17,10 @@ later load or a replay of an old day look parents up exactly as they were.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from starforge.operators.dimensions import scd2
 from starforge.operators.lookups import lookup, lookup_as_of
 from starforge.operators.snapshots import daily_closing, month_to_date_average
 from starforge.sources.readers import Source, parse_json_lines, read_or_empty
-from starforge.sources.tables import overwrite_partitions, read_table, replace_all
+from starforge.sources.tables import is_missing, overwrite_partitions, read_table, replace_all
 
 # Declared schemas of the landed logs (the feed is raw JSON text lines).
 LOG_SCHEMAS = {
@@ -172,15 +173,14 @@ class BankLogs:
     transaction_log: DataFrame
 
     @staticmethod
-    def read(spark: SparkSession, folder: str) -> "BankLogs":
+    def read(spark: SparkSession, folder: str, elsewhere: Mapping[str, str] | None = None) -> "BankLogs":
         """Reads ``<folder>/<log>.parquet`` for every log with its declared schema.
 
-        A log that never landed is empty; any other read error raises.
+        ``elsewhere`` gives the paths of logs that land in other places. A log that never landed is
+        empty; any other read error raises.
         """
-        frames = {
-            name: read_or_empty(spark, Source("parquet", f"{folder}/{name}.parquet", schema=ddl))
-            for name, ddl in LOG_SCHEMAS.items()
-        }
+        paths = {name: f"{folder}/{name}.parquet" for name in LOG_SCHEMAS} | dict(elsewhere or {})
+        frames = {name: read_or_empty(spark, Source("parquet", paths[name], schema=ddl)) for name, ddl in LOG_SCHEMAS.items()}
         return BankLogs(**frames)
 
     def where(self, cond: Callable[[Column], Column]) -> "BankLogs":
@@ -422,7 +422,22 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_table(spark, table_path(root, name))
+    """A stored table; one that no load has written yet is empty, with its declared columns."""
+    path = table_path(root, name)
+    if is_missing(spark, path):
+        return spark.createDataFrame([], declared_schema(spark, name))
+    return read_table(spark, path)
+
+
+@cache
+def _declared(spark: SparkSession, name: str) -> T.StructType:
+    logs = BankLogs(**{log: spark.createDataFrame([], ddl) for log, ddl in LOG_SCHEMAS.items()})
+    return build_table(spark, logs, None, name, audit_timestamp()).schema
+
+
+def declared_schema(spark: SparkSession, name: str) -> T.StructType:
+    """The columns that a table's load gives it, whatever is in the logs."""
+    return _declared(spark, name)
 
 
 def store_quarantine(logs: BankLogs, root: str) -> str:
@@ -441,11 +456,11 @@ def last_day(log: DataFrame) -> Column:
     return F.to_date(F.lit(value), "yyyyMMdd") if value is not None else F.lit(None).cast("date")
 
 
-def build_table(spark: SparkSession, logs: BankLogs, root: str, name: str, load_time: Column) -> DataFrame:
-    """The full content of one table from the logs, reading its stored parents."""
+def build_table(spark: SparkSession, logs: BankLogs, root: str | None, name: str, load_time: Column) -> DataFrame:
+    """The full content of one table from the logs, reading its stored parents (without a root, they are empty)."""
 
     def stored(t: str) -> DataFrame:
-        return read_stored(spark, root, t)
+        return spark.createDataFrame([], declared_schema(spark, t)) if root is None else read_stored(spark, root, t)
 
     if name in SCD1:
         log, key, skey = SCD1[name]

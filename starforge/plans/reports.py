@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -198,6 +199,17 @@ FOREIGN_KEYS = [
     ("transactions_fact", "account_skey", "accounts_dim", "account_skey"),
 ]
 
+
+def load_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table its rows, and how many have an unresolved (-1) foreign key; each table is read once."""
+    frames = []
+    for table, df in tables.items():
+        keys = [column for owner, column, _, _ in FOREIGN_KEYS if owner == table]
+        open_key = reduce(lambda a, b: a | b, [F.col(c) == -1 for c in keys], F.lit(False))
+        frames.append(df.agg(F.count("*").alias("row_count"), F.count_if(open_key).alias("unresolved")).select(F.lit(table).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, frames)
+
+
 # Type 2 tables and their business keys.
 VERSIONED = {"branches_dim": "branch_id", "customers_dim": "customer_id", "accounts_dim": "account_number"}
 

@@ -9,7 +9,7 @@ Every change first writes its partitions beside the old ones, then switches read
 new pointer file. A reader follows the newest pointer, so it sees a change whole or not at all, and
 a write that stops half way leaves the table as it was: run it again and it replaces what it left.
 
-A table has one writer at a time. Files that a change replaced stay until the next but one, for the
+A table has one writer at a time. Files that a change replaced stay until the next change, for the
 sake of readers that still use them; then the process that wrote them removes them. Those of an
 earlier process stay: ``replaced_folders`` lists them for whoever keeps the storage.
 """
@@ -115,6 +115,11 @@ def clear_replaced(spark: SparkSession, path: str) -> list[str]:
     return replaced_folders(spark, path)
 
 
+def is_missing(spark: SparkSession, path: str) -> bool:
+    """Whether no table is there: nothing at all, or only what a stopped first write left."""
+    return pointer(spark, path) is None and all(n.startswith("sys_write=") or n == "_live" for n in _names(spark, path))
+
+
 def labels(spark: SparkSession, path: str) -> list[str]:
     """The table's partition labels in order, without the one for rows that have none."""
     live = pointer(spark, path)
@@ -175,9 +180,7 @@ def read_partition(
 
 def table_or_empty(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
     """The stored table, or a typed empty frame when it does not exist yet."""
-    if _exists(spark, path):
-        return read_table(spark, path, schema)
-    return spark.createDataFrame([], schema)
+    return spark.createDataFrame([], schema) if is_missing(spark, path) else read_table(spark, path, schema)
 
 
 # ---------------------------------------------------------------- writing

@@ -14,6 +14,7 @@ CASES = [
     (storage.address_upsert_moving, storage.ADDRESS_UPSERT_MOVING_SQL),
     (storage.daily_appends, storage.DAILY_APPENDS_SQL),
     (storage.compacted, storage.COMPACTED_SQL),
+    (storage.address_upsert_stopped, storage.ADDRESS_UPSERT_STOPPED_SQL),
 ]
 
 

@@ -29,3 +29,9 @@ def test_backfill_again_changes_nothing(spark, data_dir):
     bank.backfill(spark, bank.BankLogs.read(spark, folder), root)
     for n in bank.TABLES:
         assert rows(bank.exposed(spark, root, n).drop("sys_created_time").collect()) == before[n], n
+
+
+def test_undated_versions_leave_no_violation(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    assert warehouse.interval_violations(spark, folder).collect() == []
+    assert warehouse.table(spark, folder, "accounts_dim").where("updated_time IS NULL AND NOT sys_is_current").count() > 0
