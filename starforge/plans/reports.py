@@ -45,6 +45,58 @@ def amount_by_type_account(
     )
 
 
+def monthly_statement(fact: DataFrame, accounts: DataFrame, closing: DataFrame) -> DataFrame:
+    """Opening and closing balance per account and month, with the month's transactions.
+
+    The opening balance is that of the month before's last day. Transactions without a known account
+    are left out; only successful ones add to the amount. NULL account numbers are one account.
+    """
+    day = F.to_date("date_str")
+    balances = closing.groupBy("account_number", F.date_format(day, "yyyy-MM").alias("month_str")).agg(
+        F.max_by("closing_balance", "date_str").alias("closing_balance")
+    )
+    month_ends = closing.where(day == F.last_day(day)).select(
+        "account_number", F.date_format(F.date_add(day, 1), "yyyy-MM").alias("month_str"), F.col("closing_balance").alias("opening_balance")
+    )
+    success = F.coalesce(F.col("transaction_status") == "SUCCESS", F.lit(False))
+    moved = (
+        fact.join(accounts.select("account_skey", "account_number"), "account_skey")
+        .groupBy("account_number", F.date_format("transaction_timestamp", "yyyy-MM").alias("month_str"))
+        .agg(
+            F.count("*").alias("transactions"), F.count_if(success).alias("successful"),
+            F.sum(F.when(success, F.col("transaction_amount"))).alias("amount"),
+        )
+    )
+    parts = [balances.withColumn("listed", F.lit(True)), month_ends, moved.withColumn("listed", F.lit(True))]
+    joined = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    counts = [F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("transactions", "successful")]
+    return (
+        joined.groupBy("account_number", "month_str")
+        .agg(F.max("opening_balance").alias("opening_balance"), F.max("closing_balance").alias("closing_balance"), *counts,
+             F.max("amount").alias("amount"), F.max("listed").alias("listed"))
+        .where("listed")
+        .drop("listed")
+    )
+
+
+def balance_by_branch_day(closing: DataFrame, accounts: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
+    """Accounts and their total closing balance per branch and day.
+
+    An account counts for the branch that its own version leads to; unresolved keys drop out.
+    """
+    owners = (
+        accounts.select("account_skey", "customer_skey")
+        .join(customers.select("customer_skey", "branch_skey"), "customer_skey")
+        .join(branches.select("branch_skey", "branch_id"), "branch_skey")
+    )
+    return (
+        closing.select("account_skey", "sys_partition", "closing_balance")
+        .join(owners.select("account_skey", "branch_id"), "account_skey")
+        .groupBy("sys_partition", "branch_id")
+        .agg(F.count("*").alias("accounts"), F.sum("closing_balance").alias("total_balance"))
+    )
+
+
 def _customers_branches(customers: DataFrame, branches: DataFrame) -> DataFrame:
     c = customers.select("customer_id", "branch_skey", "sys_partition")
     b = branches.select("branch_skey", "branch_id")

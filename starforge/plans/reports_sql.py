@@ -84,3 +84,38 @@ FROM stored s JOIN branch_log i
   ON i.branch_id IS NOT DISTINCT FROM s.branch_id AND i.ymd >= '20240301' AND i.updated_time > s.t
 GROUP BY ALL
 """
+
+MONTHLY_STATEMENTS_SQL = """
+WITH s AS (SELECT account_number, substr(date_str, 1, 7) AS month_str, arg_max(closing_balance, date_str) AS closing, max(date_str) AS last
+           FROM (SELECT account_number, date_str, {'b': closing_balance} AS closing_balance FROM daily_account_closing_balance_mart) GROUP BY ALL),
+t AS (SELECT a.account_number, strftime(transaction_timestamp, '%Y-%m') AS month_str, count(*) AS n,
+        count(*) FILTER (transaction_status = 'SUCCESS') AS ok, sum(transaction_amount) FILTER (transaction_status = 'SUCCESS') AS amount
+      FROM transactions_fact f JOIN accounts_dim a ON a.account_skey = f.account_skey GROUP BY ALL),
+k AS (SELECT account_number, month_str FROM s UNION SELECT account_number, month_str FROM t)
+SELECT k.account_number, k.month_str, o.closing_balance, s.closing.b, coalesce(t.n, 0), coalesce(t.ok, 0), t.amount
+FROM k
+LEFT JOIN s ON s.account_number IS NOT DISTINCT FROM k.account_number AND s.month_str = k.month_str
+LEFT JOIN t ON t.account_number IS NOT DISTINCT FROM k.account_number AND t.month_str = k.month_str
+LEFT JOIN daily_account_closing_balance_mart o ON o.account_number IS NOT DISTINCT FROM k.account_number
+  AND o.date_str = strftime(CAST(k.month_str || '-01' AS DATE) - 1, '%Y-%m-%d')
+"""
+
+BRANCH_DAY_BALANCES_SQL = """
+SELECT s.sys_partition, b.branch_id, count(*), sum(s.closing_balance)
+FROM daily_account_closing_balance_mart s
+JOIN accounts_dim a ON a.account_skey = s.account_skey
+JOIN customers_dim c ON c.customer_skey = a.customer_skey
+JOIN branches_dim b ON b.branch_skey = c.branch_skey
+GROUP BY ALL
+"""
+
+# Customer versions after those whose current accounts are all closed were erased.
+CUSTOMERS_AFTER_ERASURE_SQL = """
+WITH gone AS (
+  SELECT c.customer_id FROM customers_dim c JOIN accounts_dim a ON a.customer_skey = c.customer_skey AND a.sys_is_current
+  WHERE c.customer_id IS NOT NULL GROUP BY 1 HAVING bool_and(coalesce(a.account_status_code = 'CLOSED', false))),
+marked AS (SELECT *, customer_id IS NOT NULL AND customer_id IN (SELECT customer_id FROM gone) AS erased FROM customers_dim)
+SELECT customer_id, updated_time, erased, CASE WHEN NOT erased THEN date_of_birth END, CASE WHEN NOT erased THEN description END,
+       NOT erased AND address_skey <> -1
+FROM marked
+"""

@@ -211,3 +211,15 @@ def branches_closed_in_march(spark: SparkSession, folder: str) -> DataFrame:
     stored = bank.read_stored(spark, root, "branches_dim")
     incoming = logs.branch_log.where(F.col("ymd") >= "20240301")
     return reports.close_stored_current(stored, incoming)
+
+
+def monthly_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's monthly statement."""
+    names = ["transactions_fact", "accounts_dim", "daily_account_closing_balance_mart"]
+    return reports.monthly_statement(*[table(spark, folder, name) for name in names])
+
+
+def branch_day_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Total closing balance per branch and day."""
+    names = ["daily_account_closing_balance_mart", "accounts_dim", "customers_dim", "branches_dim"]
+    return reports.balance_by_branch_day(*[table(spark, folder, name) for name in names])

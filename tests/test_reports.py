@@ -6,7 +6,7 @@ import pytest
 
 from conftest import duck, rows
 from starforge.functions.keys import OPEN_END
-from starforge.plans import bank, bank_sql, reports, reports_sql, warehouse
+from starforge.plans import bank, bank_sql, reports, reports_sql, upkeep, warehouse
 
 CASES = [
     (warehouse.amount_by_type_account, reports_sql.AMOUNT_BY_TYPE_ACCOUNT_SQL),
@@ -23,6 +23,9 @@ CASES = [
     (warehouse.account_versions_read_back, reports_sql.ACCOUNT_VERSIONS_READ_BACK_SQL),
     (warehouse.prior_day_snapshot, reports_sql.PRIOR_DAY_SNAPSHOT_SQL),
     (warehouse.branches_closed_in_march, reports_sql.BRANCHES_CLOSED_IN_MARCH_SQL),
+    (warehouse.monthly_statements, reports_sql.MONTHLY_STATEMENTS_SQL),
+    (warehouse.branch_day_balances, reports_sql.BRANCH_DAY_BALANCES_SQL),
+    (upkeep.customers_after_erasure, reports_sql.CUSTOMERS_AFTER_ERASURE_SQL),
 ]
 
 
