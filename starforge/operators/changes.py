@@ -98,19 +98,48 @@ def compress_first_seen(
     return with_keys_of(df, keep, k + [batch, time], "left_semi")
 
 
+def beside(
+    df: DataFrame,
+    groups: Sequence[str],
+    time: str,
+    piece: Column,
+    value: Column,
+    name: str,
+    *,
+    ahead: bool,
+    undated_last: bool = False,
+) -> DataFrame:
+    """Adds ``name``: ``value`` of the next (or previous) row of the group in time order, NULL if there is none.
+
+    No task holds a whole group. Each ``piece`` of its time line (a day, say) is ordered by itself.
+    Then only the first and last rows of the pieces meet, two for each piece; all others have found
+    their neighbour and are dealt over many tasks. Rows without a time come first, or with
+    ``undated_last`` last.
+    """
+    near = F.lead if ahead else F.lag
+    boxed = F.struct(value.alias("value"))
+    order = F.col(time).asc_nulls_last() if undated_last else F.col(time).asc_nulls_first()
+    inside = Window.partitionBy(*groups, piece).orderBy(order)
+    at_edge = F.lead(F.lit(1)).over(inside).isNull() | F.lag(F.lit(1)).over(inside).isNull()
+    df = df.withColumns({"__near": near(boxed).over(inside), "__lane": F.when(at_edge, -1).otherwise(F.pmod(F.xxhash64(piece), F.lit(1024)))})
+    across = near(boxed).over(Window.partitionBy(*groups, "__lane").orderBy(order))
+    found = F.coalesce("__near", F.when(F.col("__lane") == -1, across))
+    return df.withColumn(name, found["value"]).drop("__near", "__lane")
+
+
 def compress_consecutive(
     df: DataFrame, keys: Sequence[str], batch: str, time: str, tracked: Sequence[str]
 ) -> DataFrame:
     """Within each (key, batch) in time order, keeps a row when its tracked
     values differ (null-safe) from the previous row's, plus the batch's first
-    and last rows. A, B, A, C keeps all four.
+    and last rows. A, B, A, C keeps all four. A row without a time comes last.
     """
-    w = Window.partitionBy(*keys, batch).orderBy(F.col(time).asc_nulls_last())
     state = F.struct(*[F.col(c) for c in tracked])
-    prev = F.lag(state).over(w)
-    nxt = F.lead(F.lit(1)).over(w)
-    changed = prev.isNull() | ~state.eqNullSafe(prev) | nxt.isNull()
-    return df.withColumn("__keep", changed).where("__keep").drop("__keep")
+    groups, hour = [*keys, batch], F.date_trunc("hour", time)
+    df = beside(df, groups, time, hour, state, "__before", ahead=False, undated_last=True)
+    df = beside(df, groups, time, hour, F.lit(1), "__after", ahead=True, undated_last=True)
+    changed = F.col("__before").isNull() | ~state.eqNullSafe(F.col("__before")) | F.col("__after").isNull()
+    return df.where(changed).drop("__before", "__after")
 
 
 def with_validity(
@@ -121,5 +150,5 @@ def with_validity(
     valid_to is NULL for the key's last version. A version without a time
     comes first. NULL keys form one key.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(time).asc_nulls_first())
-    return df.withColumn(valid_from, F.col(time)).withColumn(valid_to, F.lead(time).over(w))
+    df = beside(df, keys, time, F.to_date(time), F.col(time), valid_to, ahead=True)
+    return df.withColumn(valid_from, F.col(time))

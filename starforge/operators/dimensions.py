@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.keys import open_interval_flag, partition_label, surrogate_key
-from starforge.operators.changes import precombine_latest, with_keys_of
+from starforge.operators.changes import beside, precombine_latest, with_keys_of
 
 
 def scd1(
@@ -54,14 +54,13 @@ def scd2(
     where the earliest dated one starts. ``extra`` columns ride along after the system
     columns.
     """
-    w = Window.partitionBy(*key).orderBy(F.col(time).asc_nulls_first())
-    nxt = F.lead(time).over(w)
-    is_current, valid_to = open_interval_flag(nxt)
+    is_current, valid_to = open_interval_flag(F.col("__next"))
     keyed = versions.select(
         surrogate_key(versions, list(key) + [time]).alias(skey),
         *[F.col(c) for c in columns],
         *[F.col(c) for c in extra],
     )
+    keyed = beside(keyed, key, time, F.to_date(time), F.col(time), "__next", ahead=True)
     return keyed.select(
         skey,
         *columns,

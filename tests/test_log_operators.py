@@ -1,8 +1,13 @@
 """Each operator job over the landed logs equals its SQL statement."""
 
+import datetime as dt
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import duck, rows
+from starforge.operators import changes
 from starforge.plans import logs
 
 CASES = [
@@ -76,3 +81,16 @@ def test_feed_splits_into_good_and_bad_lines(spark, data_dir):
     assert good.count() + bad.count() == feed.count()
     assert {r.reason for r in bad.select("reason").distinct().collect()} <= {"blank", "not_json", "bad_time"}
     assert good.where("updated_time IS NULL").count() == 0
+
+
+def test_neighbours_across_pieces_of_a_busy_group(spark):
+    """Made-up times, many to a day and none on some days, with a row without a time."""
+    rng = random.Random(4)
+    times = [None, *sorted({dt.datetime(2024, 1, rng.choice([1, 2, 5, 9]), rng.randint(0, 3), rng.randint(0, 59)) for _ in range(90)})]
+    shuffled = rng.sample(times, len(times))
+    table = spark.createDataFrame([(k, t) for k in ("a", None) for t in shuffled], "k string, t timestamp_ntz")
+    for ahead in (True, False):
+        found = changes.beside(table, ["k"], "t", F.to_date("t"), F.struct("k", "t"), "near", ahead=ahead)
+        near = times[1:] + ["none"] if ahead else ["none", *times[:-1]]
+        want = {(k, t, "none" if n == "none" else (k, n)) for k in ("a", None) for t, n in zip(times, near)}
+        assert {(r["k"], r["t"], "none" if r["near"] is None else tuple(r["near"])) for r in found.collect()} == want
