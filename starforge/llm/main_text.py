@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +25,13 @@ INLINE = set(
 #: Elements that are never part of an article.
 ASIDE = set(
     "aside button canvas dialog footer form head iframe input menu nav noscript object script select style svg template"
-    " textarea".split()
+    " textarea title".split()
 )
+#: What a page's head may hold; anything else ends it, as its end tag may be left out.
+HEAD = set("base link meta noscript script style template title".split())
+#: Text elements of an article. There, words such as "social" may name their subject.
+PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote li dd td figcaption pre".split())
+SUBJECTS = re.compile(r"(?:^|(?<=[\s_-]))(?:social|share|related|search|menu|alert|promo\w*|banner|replies)(?=$|[\s_-])", re.I)
 #: Words in class, id or role that mark page furniture.
 FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|comments?|replies|disqus|cookies?|consent|notice"
@@ -54,18 +60,39 @@ class Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.top = self.at = Node("html", None, False)
         self.nodes = [self.top]
+        self.open: Counter[str] = Counter()
         self.feed(html)
         self.close()
+        self._keep_wrapping_forms()
+        for node in self.nodes[1:]:
+            node.outside = node.outside or node.parent.outside
+
+    def _keep_wrapping_forms(self) -> None:
+        """A form with most of the page's text wraps the page, as some frameworks do; it is no part of it."""
+        sizes = dict.fromkeys(self.nodes, 0)
+        for node in reversed(self.nodes):
+            sizes[node] += sum(len(p.strip()) for p in node.parts if isinstance(p, str))
+            if node.parent and (node.tag == "form" or not node.outside):
+                sizes[node.parent] += sizes[node]
+        for node in self.nodes:
+            if node.tag == "form" and 2 * sizes[node] > sizes[self.top]:
+                node.outside = False
 
     def _end(self, tags: set[str], stop: set[str]) -> None:
-        node = self.at
+        if not any(self.open[tag] for tag in tags):
+            return
+        node, closed = self.at, []
         while node.parent and node.tag not in stop:
+            closed.append(node.tag)
             if node.tag in tags:
                 self.at = node.parent
+                self.open.subtract(closed)
                 return
             node = node.parent
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in HEAD and tag not in ("html", "head"):
+            self._end({"head"}, set())
         if tag in ("html", "body"):
             return
         if tag not in INLINE:
@@ -74,19 +101,16 @@ class Tree(HTMLParser):
             self._end(ENDS[tag], {t for t, inner in SCOPES.items() if tag in inner})
         labels = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         landmark = tag in ("article", "main")
-        furniture = tag in ASIDE or tag == "header" and not self._inside_article()
-        outside = self.at.outside or furniture or not landmark and bool(FURNITURE.search(labels))
-        node = Node(tag, self.at, outside)
+        inside = self.open["article"] or self.open["main"]
+        furniture = tag in ASIDE or tag == "header" and not inside
+        if inside and tag in PROSE:
+            labels = SUBJECTS.sub("", labels)
+        node = Node(tag, self.at, furniture or not landmark and bool(FURNITURE.search(labels)))
         self.at.parts.append(node)
         self.nodes.append(node)
         if tag not in VOID:
             self.at = node
-
-    def _inside_article(self) -> bool:
-        node = self.at
-        while node and node.tag not in ("article", "main"):
-            node = node.parent
-        return node is not None
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import random
+import time
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -238,6 +239,24 @@ def test_main_text():
     assert [main_text.main_text(x) for x in (None, "", "<p>", "just text")] == ["", "", "", "just text"]
 
 
+def test_main_text_of_sloppy_pages():
+    """Left-out head tags, a form around the page, a paragraph about social matters, stray end tags."""
+    story = "<p>First line of a story that is long enough to count.</p><p class='social issues'>Second line, on society.</p>"
+    wanted = "First line of a story that is long enough to count.\nSecond line, on society."
+    search = '<form action="/find"><label>Find</label><input name="q"><button>Go</button></form>'
+    for page in (
+        f"<html><head><title>Page title</title><body><article>{story}</article>",
+        f"<html><head><title>Page title</title><article>{story}</article>",
+        f"<title>Page title</title><article>{story}</article>",
+        f"<body><form id='page'>{search}<article>{story}</article><input type='hidden'></form></body>",
+        f"<body>{search}<article>{story}</article></body>",
+    ):
+        assert main_text.main_text(page) == wanted
+    start = time.monotonic()
+    assert main_text.main_text("<b>" * 20_000 + "</i>" * 20_000 + "text") == "text"
+    assert time.monotonic() - start < 5
+
+
 def test_main_text_of_several_sections_without_a_landmark():
     rng = random.Random(11)
     parts = [[sentence(rng, 50) for _ in range(5)] for _ in range(3)]
