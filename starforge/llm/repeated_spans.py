@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -17,52 +18,82 @@ from pyspark.sql import functions as F
 
 from starforge.llm.tables import read, stored
 
-#: A sentence with the white space after it: up to 16 words that end at . ! ? or a line end.
-#: Longer sentences count as several.
-SENTENCE = re.compile(r"\s*(?:\S*[^\s.!?][^\S\n]+){0,15}\S+\s*")
+#: What ends a sentence, with the white space after it.
+END = re.compile(r"(?:[.!?]\s|\n)\s*")
+WORD = re.compile(r"\s*\S+\s*")
+#: Sentences with more words are cut into pieces of ``PIECE`` words on average, ``MOST`` at most.
+LONG, PIECE, MOST = 16, 4, 64
+
+
+@lru_cache(maxsize=100_000)
+def _cuts(word: str) -> bool:
+    return xxhash.xxh32_intdigest(word) % PIECE == 0
+
+
+def sentences(text: str) -> list[str]:
+    """The sentences of a text, which joined give the text.
+
+    A long one is cut after certain words, whatever stands before them. So a passage is cut alike
+    wherever it stands, except for its first words.
+    """
+    ends = [m.end() for m in END.finditer(text)]
+    out: list[str] = []
+    for start, end in zip([0, *ends], [*ends, len(text)]):
+        sentence = text[start:end]
+        if sentence.count(" ") < LONG or len(words := WORD.findall(sentence)) <= LONG:
+            out.append(sentence)
+            continue
+        first = 0
+        for i, word in enumerate(words, 1):
+            if i == len(words) or i - first == MOST or _cuts(word.strip()):
+                out.append("".join(words[first:i]))
+                first = i
+    return [s for s in out if s]
 
 
 def runs(text: str, least_words: int = 25) -> tuple[list[str], set[tuple[int, int]]]:
     """The sentences of a text, and every run (first, last) of them that is looked up.
 
-    A run has two sentences or more and is the shortest from its first one, or to its last one
-    at a line end, that has ``least_words`` words.
+    A run has two sentences or more and is the shortest from its first one, or to its last one,
+    that has ``least_words`` words. So every sentence of a longer repeated run lies in such a run,
+    which is repeated too.
     """
-    sentences = SENTENCE.findall(text)
     found: set[tuple[int, int]] = set()
+    parts = sentences(text)
     total = [0]
-    for s in sentences:
+    for s in parts:
         total.append(total[-1] + len(s.split()))
     last = 1
-    for first in range(len(sentences)):
+    for first in range(len(parts)):
         last = max(last, first + 1)
-        while last < len(sentences) and total[last + 1] - total[first] < least_words:
+        while last < len(parts) and total[last + 1] - total[first] < least_words:
             last += 1
-        if last >= len(sentences):
+        if last >= len(parts):
             break
         found.add((first, last))
     first = 0
-    for last, s in enumerate(sentences):
+    for last in range(1, len(parts)):
         while first + 1 < last and total[last + 1] - total[first + 1] >= least_words:
             first += 1
-        if first < last and total[last + 1] - total[first] >= least_words and ("\n" in s or last == len(sentences) - 1):
+        if total[last + 1] - total[first] >= least_words:
             found.add((first, last))
-    return sentences, found
+    return parts, found
 
 
 def _hashed_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(run, doc, first, last) for every run of the batches' (doc, text)."""
+    """(run, doc, words, first, last) for every run of the batches' (doc, words, text)."""
     for batch in batches:
-        hashes, docs, firsts, lasts = [], [], [], []
-        for doc, text in zip(*(batch.column(i).to_pylist() for i in range(2))):
-            sentences, found = runs(text)
+        hashes, docs, keys, firsts, lasts = [], [], [], [], []
+        for doc, words, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            parts, found = runs(text)
             for first, last in found:
-                hashes.append(xxhash.xxh3_128_digest("".join(sentences[first : last + 1]).strip()))
+                hashes.append(xxhash.xxh3_128_digest("".join(parts[first : last + 1]).strip()))
                 docs.append(doc)
+                keys.append(words)
                 firsts.append(first)
                 lasts.append(last)
-        columns = [pa.array(hashes, pa.binary()), pa.array(docs, pa.int64()), pa.array(firsts, pa.int32()), pa.array(lasts, pa.int32())]
-        yield pa.RecordBatch.from_arrays(columns, ["run", "doc", "first", "last"])
+        longs, ints = [pa.array(c, pa.int64()) for c in (docs, keys)], [pa.array(c, pa.int32()) for c in (firsts, lasts)]
+        yield pa.RecordBatch.from_arrays([pa.array(hashes, pa.binary()), *longs, *ints], ["run", "doc", "words", "first", "last"])
 
 
 def _cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
@@ -72,7 +103,7 @@ def _cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
         if covered is None:
             return text
         gone = {i for span in covered for i in range(span["first"], span["last"] + 1)}
-        return "".join(s for i, s in enumerate(SENTENCE.findall(text)) if i not in gone)
+        return "".join(s for i, s in enumerate(sentences(text)) if i not in gone)
 
     return pd.Series([one(t, c) for t, c in zip(texts, spans)])
 
@@ -80,14 +111,15 @@ def _cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from text, and repeated_runs, how many were found.
 
-    Rows with one id count as one document, so equal rows stay equal; a row without an id goes
-    by its text. Null and empty texts stay as they are. Texts without repeats keep every
-    character. Other columns pass through.
+    Rows with one id and text count as one document, so equal rows stay equal; a row without an id
+    goes by its text. Null and empty texts stay as they are. Texts without repeats keep every
+    character. Other columns pass through, and an empty table gives an empty one.
     """
-    doc = F.coalesce("doc_id", F.xxhash64("text"))
-    texts = docs.where(F.length("text") > 0).select(doc.alias("doc"), "text")
-    hashed = texts.mapInArrow(_hashed_runs, "run binary, doc long, first int, last int")
-    place = F.struct("doc", "first")
+    words = F.xxhash64("text")
+    doc = F.coalesce("doc_id", words)
+    texts = docs.where(F.length("text") > 0).select(doc.alias("doc"), words.alias("words"), "text")
+    hashed = texts.mapInArrow(_hashed_runs, "run binary, doc long, words long, first int, last int")
+    place = F.struct("doc", "words", "first")
     repeated = stored(
         hashed.groupBy("run")
         .agg(F.min(place).alias("kept"), F.max(place).alias("other"))
@@ -98,14 +130,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     later = (
         hashed.join(repeated, "run")
         .where(place != F.col("kept"))
-        .groupBy(F.col("doc").alias("_doc"))
+        .groupBy(F.col("doc").alias("_doc"), F.col("words").alias("_words"))
         .agg(F.collect_set(F.struct("first", "last")).alias("_spans"))
     )
     cut = F.pandas_udf(_cut, "string")
     spans = stored(later, "repeated-spans")
     return (
-        docs.withColumn("_doc", doc)
-        .join(spans, "_doc", "left")
+        docs.withColumns({"_doc": doc, "_words": words})
+        .join(spans, ["_doc", "_words"], "left")
         .withColumn("text", F.when(F.col("_spans").isNotNull(), cut("text", "_spans")).otherwise(F.col("text")))
         .select(*[c for c in docs.columns if c != "repeated_runs"], F.coalesce(F.size("_spans"), F.lit(0)).alias("repeated_runs"))
     )

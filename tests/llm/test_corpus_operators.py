@@ -191,6 +191,26 @@ def test_repeated_passages_stay_once(spark, docs, nothing):
     assert repeated_spans.without_repeats(nothing).count() == 0
 
 
+def test_repeats_without_full_stops_and_under_one_id(spark):
+    """Passages pasted into the middle of endless sentences; two different texts with the same id."""
+    rng = random.Random(21)
+    plain = lambda n: sentence(rng, n)[:-1].lower()
+    found = 0
+    for _ in range(200):
+        passage = plain(60)
+        shared = [
+            {"".join(parts[a : b + 1]).strip() for a, b in spans}
+            for parts, spans in (repeated_spans.runs(f"{plain(rng.randint(5, 40))} {passage} {plain(30)}") for _ in range(2))
+        ]
+        found += bool(shared[0] & shared[1])
+    assert found >= 195
+    text = f" {plain(40)}.\n{plain(7)}  {plain(90)}! x\n\n"
+    assert "".join(repeated_spans.sentences(text)) == text
+    common, own = (" ".join(sentence(rng, 12) for _ in range(4)) for _ in range(2))
+    table = spark.createDataFrame([row(1, common), row(2, common), row(2, own)], DOCS)
+    assert sorted(r["text"] for r in repeated_spans.without_repeats(table).collect()) == sorted(["", common, own])
+
+
 def test_personal_data_and_words_that_disclose_it(spark, nothing):
     """All addresses and numbers are made up for the test."""
     rng = random.Random(5)
