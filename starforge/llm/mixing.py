@@ -8,16 +8,14 @@ permutation of the source's block numbers. Every block is taken once before any
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.tables import read, row_key, running_start, spread, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
+#: A word with the white space after it.
+SPACED_WORD = rf"({WORD}[\x20\x09-\x0D]*)"
 #: Multipliers of the permutations. One of them never divides a block count below 10^18.
 PRIMES = (1_000_000_007, 1_000_000_009, 1_000_000_021)
 
@@ -54,7 +52,10 @@ def permuted(index: Column, n: Column, *seeds: Column) -> Column:
     """The place of ``index`` (0 to n - 1) in a permutation chosen by the seeds."""
     usable = F.filter(F.array(*[F.lit(p) for p in PRIMES]), lambda p: n % p != 0)
     factor = F.element_at(usable, (F.pmod(F.xxhash64(*seeds), F.size(usable)) + 1).cast("int"))
-    return F.pmod(F.pmod(factor, n) * index + F.pmod(F.xxhash64(F.lit(1), *seeds), n), n)
+    # The product may have twice as many digits as a long holds.
+    product = F.pmod(factor, n).cast("decimal(19)") * index.cast("decimal(19)")
+    within = F.pmod(product, n.cast("decimal(19)")).cast("long")
+    return F.pmod(within + F.pmod(F.xxhash64(F.lit(1), *seeds), n), n)
 
 
 def slots(sources: DataFrame, n_shards: int, seed: int, step: int = 65536) -> DataFrame:
@@ -82,9 +83,9 @@ def mixed(
 ) -> tuple[DataFrame, DataFrame]:
     """(pieces, drawn): documents cut into blocks, and the blocks that each shard of the mix takes.
 
-    pieces: key, doc_id, size, source_no, source_size, target, start, block, skipped (words of
-    the document before the piece), words. A document without words has one piece without a
-    block. drawn: see ``slots``. They join on (source_no, block).
+    pieces: key, doc_id, source, size, source_no, source_size, target, bucket (the part of the
+    source's stream that holds the document), start, length (of a block), block, words. A document
+    without words has one piece without a block. drawn: see ``slots``. They join on (source_no, block).
     """
     sized = stored(
         docs.select(
@@ -104,31 +105,38 @@ def mixed(
     numbered = sized.join(sources, sized["source"].eqNullSafe(sources["source"])).select(
         sized["*"], "source_no", "source_size", "target"
     )
-    numbered = numbered.withColumn("_bucket", F.pmod(F.xxhash64("key"), F.lit(spread(sized.count()))))
-    stream = running_start(numbered, ["source_no"], "_bucket", ["key"], "size", "start")
+    numbered = numbered.withColumn("bucket", bucket_of(F.col("key"), sized.count()))
+    stream = stored(running_start(numbered, ["source_no"], "bucket", ["key"], "size", "start"), "mix-stream")
     first, last = F.floor(F.col("start") / block), F.floor((F.col("start") + F.col("size") - 1) / block)
     pieces = (
-        stream.withColumn("block", F.explode_outer(F.when(F.col("size") > 0, F.sequence(first, last))))
-        .withColumn("skipped", F.greatest("start", F.col("block") * block) - F.col("start"))
-        .withColumn("words", F.least("size", (F.col("block") + 1) * block - F.col("start")) - F.col("skipped"))
+        stream.withColumn("length", F.lit(block).cast("long"))
+        .withColumn("block", F.explode_outer(F.when(F.col("size") > 0, F.sequence(first, last))))
+        .withColumn("words", F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block) - F.greatest("start", F.col("block") * block))
     )
-    return pieces.drop("_bucket"), slots(sources, n_shards, seed)
+    return pieces, slots(sources, n_shards, seed)
+
+
+def bucket_of(key: Column, n_rows: int) -> Column:
+    """The part of its source's stream that holds a document."""
+    return F.pmod(F.xxhash64(key), F.lit(spread(n_rows)))
+
+
+def cut(text: Column, start: Column, length: Column) -> Column:
+    """The text's pieces (block, start, text), if its first word is number ``start`` of its source."""
+
+    def pieces(words: Column) -> Column:
+        end = start + F.size(words)
 
+        def piece(block: Column) -> Column:
+            first = F.greatest(start, block * length)
+            held = F.slice(words, (first - start + 1).cast("int"), (F.least(end, (block + 1) * length) - first).cast("int"))
+            return F.struct(block.alias("block"), first.alias("start"), F.rtrim(F.array_join(held, ""), F.lit(" \t\n\x0b\x0c\r")).alias("text"))
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(source_no, block, start, text) for every piece of the batches' (source_no, start, text, parts)."""
-    word = re.compile(WORD)
-    for batch in batches:
-        sources, blocks, starts, texts = [], [], [], []
-        for source, start, text, parts in zip(*(column.to_pylist() for column in batch.columns)):
-            spans = [m.span() for m in word.finditer(text)]
-            for part in parts:
-                sources.append(source)
-                blocks.append(part["block"])
-                starts.append(start)
-                texts.append(text[spans[part["skipped"]][0] : spans[part["skipped"] + part["words"] - 1][1]])
-        columns = [pa.array(sources, pa.int32()), pa.array(blocks, pa.int64()), pa.array(starts, pa.int64()), pa.array(texts, pa.string())]
-        yield pa.RecordBatch.from_arrays(columns, ["source_no", "block", "start", "text"])
+        blocks = F.sequence(F.floor(start / length), F.floor((end - 1) / length))
+        return F.when(F.size(words) > 0, F.transform(blocks, piece))
+
+    # As an element of an array the words are looked for once, not once for each piece.
+    return F.transform(F.array(F.regexp_extract_all(text, F.lit(SPACED_WORD), F.lit(1))), pieces)[0]
 
 
 def packed(docs: DataFrame, pieces: DataFrame, drawn: DataFrame) -> DataFrame:
@@ -136,21 +144,50 @@ def packed(docs: DataFrame, pieces: DataFrame, drawn: DataFrame) -> DataFrame:
 
     ``pieces`` and ``drawn`` are those of ``mixed`` for ``docs``. Documents that meet in a block
     are a blank line apart; white space inside a piece stays.
+
+    Texts are shuffled once, to their bucket of the source's stream. The places that take a block
+    come to the buckets that hold it, so only blocks across the border of two buckets move again.
+    Each block is written once, however often it is taken.
     """
-    parts = (
-        pieces.where("size > 0")
-        .groupBy("key", "source_no", "start")
-        .agg(F.collect_list(F.struct("block", "skipped", "words")).alias("parts"))
+    places = drawn.groupBy("source_no", "block").agg(F.collect_list(F.struct("shard", "slot")).alias("slots"))
+    holders = pieces.where("size > 0").groupBy("source_no", "block").agg(F.first("source").alias("source"), F.collect_set("bucket").alias("buckets"))
+    taken = holders.join(places.hint("merge"), ["source_no", "block"]).select(
+        "source", F.explode("buckets").alias("bucket"), "block", "source_no", "slots", (F.size("buckets") > 1).alias("split")
+    )
+    # Sorted before all documents, it lets the running count of words start where the bucket does.
+    openers = pieces.groupBy("source", "bucket").agg(F.min("start").alias("size"), F.first("length").alias("length"))
+    texts = docs.select(
+        "source",
+        bucket_of(row_key(), docs.count()).alias("bucket"),
+        row_key().alias("key"),
+        F.regexp_count("text", F.lit(WORD)).cast("long").alias("size"),
+        "text",
+    ).where("size > 0")
+    bucket = Window.partitionBy("source", "bucket").orderBy(F.asc_nulls_first("key")).rowsBetween(Window.unboundedPreceding, -1)
+    rows = texts.unionByName(openers, allowMissingColumns=True).unionByName(taken, allowMissingColumns=True)
+    placed = rows.withColumn("start", F.sum("size").over(bucket)).withColumn("length", F.max("length").over(bucket))
+    own = F.array(F.struct("block", F.lit(None).cast("long").alias("start"), F.lit(None).cast("string").alias("text")))
+    parts = placed.where("text is not null or block is not null").select(
+        "source", "bucket", "source_no", "slots", "split", F.explode(F.when(F.col("text").isNull(), own).otherwise(cut(F.col("text"), F.col("start"), F.col("length")))).alias("part")
     )
-    texts = docs.select(row_key().alias("key"), "text").dropDuplicates(["key"])
-    cut = (
-        parts.join(texts.hint("merge"), "key")
-        .select("source_no", "start", "text", "parts")
-        .mapInArrow(_cut, "source_no int, block long, start long, text string")
+
+    def in_order(texts: Column) -> Column:
+        return F.array_join(F.sort_array(texts)["text"], "\n\n").alias("text")
+
+    def any_of(*names: str) -> list[Column]:
+        return [F.first(name, ignorenulls=True).alias(name) for name in names]
+
+    held = F.collect_list(F.when(F.col("part.text").isNotNull(), F.struct("part.start", "part.text")))
+    blocks = stored(
+        parts.groupBy("source", "bucket", F.col("part.block").alias("block"))
+        .agg(*any_of("source_no", "slots", "split"), F.min("part.start").alias("start"), in_order(held))
+        .where("slots is not null")
+        .drop("source", "bucket"),
+        "mix-blocks",
     )
-    in_order = F.sort_array(F.collect_list(F.struct("start", "text")))
-    blocks = cut.groupBy("source_no", "block").agg(F.array_join(in_order["text"], "\n\n").alias("text"))
-    return drawn.hint("merge").join(blocks, ["source_no", "block"]).select("shard", "source_no", "slot", "block", "text")
+    joined = blocks.where("split").groupBy("source_no", "block").agg(*any_of("slots"), in_order(F.collect_list(F.struct("start", "text"))))
+    whole = blocks.where("not split").select(joined.columns).union(joined)
+    return whole.select("source_no", "block", "text", F.explode("slots").alias("at")).select("at.shard", "source_no", "at.slot", "block", "text")
 
 
 def words_taken(docs: DataFrame, **how) -> DataFrame:
@@ -196,4 +233,4 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Packs a mix of all sources by weight, and tells how many words of every document it holds."""
     docs = read(spark, folder, "documents")
     pieces, drawn = mixed(docs)
-    return counted(pieces, stored(packed(docs, pieces, drawn), "mix-blocks")).select("doc_id", "size", "source_size", "target", "taken")
+    return counted(pieces, packed(docs, pieces, drawn)).select("doc_id", "size", "source_size", "target", "taken")

@@ -9,6 +9,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from starforge.llm import (
     decontamination,
     main_text,
@@ -168,6 +169,25 @@ def test_mix_holds_the_text_of_its_blocks(docs, nothing):
     assert mixing.packed(nothing, *mixing.mixed(nothing)).count() == 0
 
 
+def test_words_taken_are_those_in_the_packed_mix(spark):
+    """Each made-up word belongs to one document, so the packed text itself tells what was taken."""
+    rng = random.Random(31)
+    texts = [row(i, "\n ".join(f"w{i}" for _ in range(rng.choice((1, 7, 30, 300)))), source="aab"[i % 3]) for i in range(90)]
+    table = spark.createDataFrame(texts, DOCS)
+    pieces, drawn = mixing.mixed(table, block=16)
+    mix = mixing.packed(table, pieces, drawn)
+    held = Counter(word for r in mix.collect() for word in r["text"].split())
+    assert {r["doc_id"]: r["taken"] for r in mixing.counted(pieces, mix).collect()} == {i: held[f"w{i}"] for i in range(90)}
+
+
+def test_permutation_of_very_many_blocks(spark):
+    few = spark.range(5000).select(mixing.permuted(F.col("id"), F.lit(5000), F.lit(3)).alias("place"))
+    assert sorted(r["place"] for r in few.collect()) == list(range(5000))
+    n = 20_000_000_000
+    many = spark.range(n - 1000, n).select(mixing.permuted(F.col("id"), F.lit(n), F.lit(3)).alias("place")).collect()
+    assert len({r["place"] for r in many}) == 1000 and all(0 <= r["place"] < n for r in many)
+
+
 def test_targets_reshare_what_is_over(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 500), ("c", 490), (None, 0)], "source string, source_size long")
     got = {r["source"]: r["target"] for r in mixing.targets(sizes, (5, 2, 1)).collect()}
