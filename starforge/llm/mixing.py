@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from starforge.llm.tables import read, row_key, running_start, spread, stored
 
-WORD = r"[^\x20\x09-\x0D]+"
+#: In Spark's expressions, white space is the space and the characters from tab to carriage return.
+WORD = r"\S+"
 #: A word with the white space after it.
-SPACED_WORD = rf"({WORD}[\x20\x09-\x0D]*)"
+SPACED_WORD = r"(\S+\s*)"
 #: Multipliers of the permutations. One of them never divides a block count below 10^18.
 PRIMES = (1_000_000_007, 1_000_000_009, 1_000_000_021)
 
@@ -162,7 +163,7 @@ def packed(docs: DataFrame, pieces: DataFrame, drawn: DataFrame) -> DataFrame:
         row_key().alias("key"),
         F.regexp_count("text", F.lit(WORD)).cast("long").alias("size"),
         "text",
-    ).where("size > 0")
+    )
     bucket = Window.partitionBy("source", "bucket").orderBy(F.asc_nulls_first("key")).rowsBetween(Window.unboundedPreceding, -1)
     rows = texts.unionByName(openers, allowMissingColumns=True).unionByName(taken, allowMissingColumns=True)
     placed = rows.withColumn("start", F.sum("size").over(bucket)).withColumn("length", F.max("length").over(bucket))
