@@ -7,6 +7,7 @@ import time
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -420,3 +421,17 @@ def test_neighbours_recall_ties_and_odd_vectors(spark):
         hits += len(set(best) & set(found[q]))
     assert hits / (150 * 20) >= 0.9
     assert nearest.neighbours(table.where("vec_id < 0")).count() == 0
+
+
+def test_whole_pipeline(spark, data_dir, tmp_path):
+    """On a small corpus and on one without documents."""
+    folder = f"{data_dir}/sf0.001"
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    texts = {(r["doc_id"], r["text"]) for r in documents.collect()}
+    rows = corpus_pipeline.run(spark, folder).collect()
+    assert 0 < len({r["doc_id"] for r in rows}) < len(texts)
+    assert all((r["doc_id"], r["text"]) in texts for r in rows)
+    documents.limit(0).write.parquet(str(tmp_path / "documents.parquet"))
+    for table in ("labels", "benchmark"):
+        spark.read.parquet(f"{folder}/{table}.parquet").write.parquet(str(tmp_path / f"{table}.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
