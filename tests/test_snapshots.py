@@ -5,6 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from starforge.operators.snapshots import daily_closing, month_to_date_average
+from starforge.plans import declarative
+from starforge.sources.tables import data_files, read_table
 
 
 def _months_of_tasks(df, day):
@@ -22,3 +24,17 @@ def test_carried_days_are_made_where_their_month_is_written(spark):
     averages = month_to_date_average(closing, "account", "balance").localCheckpoint()
     assert _months_of_tasks(averages, "day") == {1}
     assert averages.where("account = 0 AND day = '2024-03-03'").first()["average"] == 14 / 3
+
+
+def test_spec_writes_dealt_rows_where_they_are(spark, tmp_path, monkeypatch):
+    kind = declarative.Transform(lambda inputs, settings, load_time: {"rows": inputs["source"]}, dealt=("rows",))
+    monkeypatch.setitem(declarative.TRANSFORMS, "as_they_come", kind)
+    spark.range(0, 40, 1, 4).selectExpr("id", "'20240105' AS day").write.parquet(f"{tmp_path}/source")
+    spec = {
+        "sources": {"rows": {"format": "parquet", "path": f"{tmp_path}/source", "schema": "id bigint, day string"}},
+        "transform": {"kind": "as_they_come", "source": "rows"},
+        "sinks": [{"table": "t", "path": f"{tmp_path}/t", "mode": "overwrite_partitions", "partition_by": "day"}],
+    }
+    declarative.run(spark, spec)
+    assert read_table(spark, f"{tmp_path}/t").count() == 40
+    assert len(data_files(spark, f"{tmp_path}/t")) == spark.read.parquet(f"{tmp_path}/source").rdd.getNumPartitions() > 1
