@@ -182,7 +182,7 @@ def unresolved_key_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def interval_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Broken interval, current-row or foreign-key rules of the type 2 tables."""
-    return reports.interval_violations(tables(spark, folder, bank.TABLES))
+    return reports.interval_violations(tables(spark, folder, bank.needed(list(reports.VERSIONED))))
 
 
 def account_versions_read_back(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from conftest import duck, rows
 from starforge.functions.keys import OPEN_END
 from starforge.plans import bank, bank_sql, reports, reports_sql, upkeep, warehouse
+from starforge.sources.tables import is_missing
 
 CASES = [
     (warehouse.amount_by_type_account, reports_sql.AMOUNT_BY_TYPE_ACCOUNT_SQL),
@@ -87,3 +88,13 @@ def test_planted_interval_faults_are_found(spark):
         ("accounts_dim", "7", "current"),
         ("accounts_dim", "8", "dangling"),
     }
+
+
+def test_audits_load_only_the_tables_they_read(spark, tmp_path):
+    """No log has landed here, so every table that is loaded is empty."""
+    unread = {warehouse.interval_violations: "transactions_fact"}
+    for i, (audit, table) in enumerate(unread.items()):
+        folder = f"{tmp_path}/{i}"
+        assert audit(spark, folder).collect() == []
+        root = warehouse.warehouse(spark, folder, ["accounts_dim"])
+        assert not is_missing(spark, f"{root}/accounts_dim") and is_missing(spark, f"{root}/{table}")
