@@ -250,6 +250,8 @@ FOREIGN_KEYS = [
     ("transactions_fact", "transaction_type_skey", "transaction_types_dim", "transaction_type_skey"),
     ("transactions_fact", "account_skey", "accounts_dim", "account_skey"),
 ]
+# Tables with foreign keys, and their key columns.
+KEY_COLUMNS = {table: [column for owner, column, _, _ in FOREIGN_KEYS if owner == table] for table, *_ in FOREIGN_KEYS}
 
 
 def load_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -267,20 +269,19 @@ VERSIONED = {"branches_dim": "branch_id", "customers_dim": "customer_id", "accou
 
 
 def unresolved_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows with -1 in each foreign key column, per table and partition."""
+    """Rows with -1 in each foreign key column, per table and partition; each table is read once."""
     frames = []
-    for table, column, _, _ in FOREIGN_KEYS:
-        df = tables[table]
+    for table, keys in KEY_COLUMNS.items():
+        counts = tables[table].groupBy("sys_partition").agg(
+            *[F.count_if(F.col(c) == -1).alias(c) for c in keys], F.count("*").alias("row_count")
+        )
+        by_key = F.inline(F.array(*[F.struct(F.lit(c).alias("key_column"), F.col(c).alias("unresolved")) for c in keys]))
         frames.append(
-            df.groupBy("sys_partition").agg(
-                F.count(F.when(F.col(column) == -1, 1)).alias("unresolved"), F.count(F.lit(1)).alias("row_count")
-            ).select(F.lit(table).alias("table_name"), F.lit(column).alias("key_column"), "sys_partition",
-                     "unresolved", "row_count")
+            counts.select("sys_partition", "row_count", by_key).select(
+                F.lit(table).alias("table_name"), "key_column", "sys_partition", "unresolved", "row_count"
+            )
         )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return reduce(DataFrame.unionByName, frames)
 
 
 def interval_violations(tables: Mapping[str, DataFrame]) -> DataFrame:

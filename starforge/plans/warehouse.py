@@ -177,7 +177,7 @@ def month_end_averages(spark: SparkSession, folder: str) -> DataFrame:
 
 def unresolved_key_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Unresolved (-1) foreign keys per table, key column and partition."""
-    return reports.unresolved_keys(tables(spark, folder, bank.TABLES))
+    return reports.unresolved_keys(tables(spark, folder, list(reports.KEY_COLUMNS)))
 
 
 def interval_violations(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,7 +92,7 @@ def test_planted_interval_faults_are_found(spark):
 
 def test_audits_load_only_the_tables_they_read(spark, tmp_path):
     """No log has landed here, so every table that is loaded is empty."""
-    unread = {warehouse.interval_violations: "transactions_fact"}
+    unread = {warehouse.interval_violations: "transactions_fact", warehouse.unresolved_key_counts: "daily_account_closing_balance_mart"}
     for i, (audit, table) in enumerate(unread.items()):
         folder = f"{tmp_path}/{i}"
         assert audit(spark, folder).collect() == []
