@@ -46,3 +46,22 @@ def test_lookup_equals_a_plain_search(spark, null_safe, arrivals):
     )
     assert found.columns == ["id", "key", "at", "ymd", "found"]
     assert {r["id"]: r["found"] for r in found.collect()} == {i: best(k, t, a) for i, k, t, a in children}
+
+
+def test_rows_are_shuffled_once_to_find_late_versions(spark):
+    """A row and two versions, one landed late; neither side is small enough to be sent to all tasks."""
+    child = spark.createDataFrame([("a", DAY + dt.timedelta(days=5), "20240106", "payload")], "key string, at timestamp_ntz, ymd string, text string")
+    versions = [("a", DAY, "20240101", 1), ("a", DAY + dt.timedelta(days=1), "20240103", 2)]
+    versions = spark.createDataFrame(versions, "key string, since timestamp_ntz, landed string, skey long")
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = lookup_as_of(
+            child, versions, on="key", at="at", name="found", version_on="key", version_time="since", version_skey="skey",
+            arrival="ymd", version_arrival="landed",
+        )
+        assert found.first()["found"] == 2
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    assert plan.count("Join") <= 1  # with the versions of rows that landed before their own day
