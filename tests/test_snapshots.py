@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from starforge.functions.keys import surrogate_key
 from starforge.operators.snapshots import daily_closing, month_to_date_average
 from starforge.plans import declarative
 from starforge.sources.tables import data_files, read_table
@@ -26,6 +27,14 @@ def test_carried_days_are_made_where_their_month_is_written(spark):
     assert averages.where("account = 0 AND day = '2024-03-03'").first()["average"] == 14 / 3
 
 
+def test_image_keys_are_made_before_days_are_carried(spark):
+    log = spark.createDataFrame([(1, dt.datetime(2024, 1, 5), "20240105", 2.0)], "account bigint, time timestamp_ntz, ymd string, balance double")
+    closing = daily_closing(log, "account", "time", ["balance"], F.lit("2024-01-31").cast("date"), image_key="image")
+    assert closing.where(F.col("image") == surrogate_key(closing, ["account", "time"])).count() == 27
+    plan = closing._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("md5(") == 1 and plan.index("explode(__days") < plan.index("md5(")
+
+
 def test_spec_writes_dealt_rows_where_they_are(spark, tmp_path, monkeypatch):
     kind = declarative.Transform(lambda inputs, settings, load_time: {"rows": inputs["source"]}, dealt=("rows",))
     monkeypatch.setitem(declarative.TRANSFORMS, "as_they_come", kind)
