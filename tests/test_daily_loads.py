@@ -1,8 +1,12 @@
 """Day loads on top of stored tables leave the same tables as one full load."""
 
+import datetime as dt
+
 import pytest
 
 from conftest import duck, rows
+from starforge import session
+from starforge.functions.keys import audit_timestamp
 from starforge.plans import bank, daily, declarative, increments, storage, warehouse
 
 
@@ -106,3 +110,24 @@ def test_replaying_loaded_days_changes_nothing(spark, data_dir):
     full = dict(daily.counts(spark, warehouse.warehouse(spark, folder)))
     assert {t: r["changed_rows"] for t, r in got.items()} == {t: 0 for t in bank.TABLES}
     assert {t: r["row_count"] for t, r in got.items()} == full
+
+
+def test_reloaded_branches_bring_only_their_own_parents(spark, tmp_path, monkeypatch):
+    """One made-up branch and two addresses, of which it has one."""
+    time = dt.datetime(2024, 1, 5)
+    logs = bank.BankLogs(**{name: spark.createDataFrame([], ddl) for name, ddl in bank.LOG_SCHEMAS.items()})
+    addresses = [(name, None, None, None, None, None, time, "20240106") for name in ("own", "other")]
+    logs = logs.with_log("address_log", spark.createDataFrame(addresses, bank.LOG_SCHEMAS["address_log"]))
+    logs = logs.with_log("branch_log", spark.createDataFrame([("b", "own", None, time, "20240105")], bank.LOG_SCHEMAS["branch_log"]))
+    bank.backfill(spark, logs, str(tmp_path), ["branches_dim"])
+    brought = []
+
+    def branches_rows(log, addresses, branch_types, **how):
+        brought.extend(r["address_id"] for r in addresses.collect())
+        return bank.branches_rows(log, addresses, branch_types, **how)
+
+    monkeypatch.setattr(daily, "branches_rows", branches_rows)
+    session.checkpoint_root(spark)
+    daily.reload_branches(spark, logs, str(tmp_path), "20240105", audit_timestamp())
+    assert brought == ["own"]
+    assert bank.read_stored(spark, str(tmp_path), "branches_dim").first()["address_skey"] != -1
