@@ -9,6 +9,7 @@ from itertools import combinations
 
 import corpus_pipeline
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from starforge.llm import (
@@ -232,6 +233,25 @@ def test_repeats_without_full_stops_and_under_one_id(spark):
     assert sorted(r["text"] for r in repeated_spans.without_repeats(table).collect()) == sorted(["", common, own])
 
 
+def test_runs_of_many_texts_are_handed_on_in_small_batches():
+    """A batch of long texts has far more runs than texts; two equal passages have one hash in any of them."""
+    rng = random.Random(22)
+    passage = " ".join(sentence(rng, 9) for _ in range(4))
+    texts = [" ".join(sentence(rng, 9) for _ in range(100)) for _ in range(200)]
+    texts += [f"\u3000{passage}\n{texts[0]}", f"{texts[1]}\n{passage}", " \n", "One"]
+    ids = pa.array(range(len(texts)), pa.int64())
+    batch = pa.RecordBatch.from_arrays([ids, ids, pa.array(texts)], ["doc", "words", "text"])
+    out = list(repeated_spans._hashed_runs([batch]))
+    assert max(b.num_rows for b in out) < sum(b.num_rows for b in out) / 3
+    docs_of, spans = defaultdict(set), defaultdict(set)
+    for r in (r for b in out for r in b.to_pylist()):
+        text = " ".join(texts[r["doc"]].split()[r["first"] : r["last"] + 1])
+        docs_of[r["run"], r["more"]].add(text)
+        spans[text].add(r["doc"])
+    assert all(len(found) == 1 for found in docs_of.values()) and len(docs_of) == len(spans)
+    assert {200, 201} in spans.values() and {0, 200} in spans.values()
+
+
 def test_personal_data_and_words_that_disclose_it(spark, nothing):
     """All addresses and numbers are made up for the test."""
     rng = random.Random(5)
