@@ -24,6 +24,9 @@ LONG, PIECE, MOST = 16, 4, 64
 SPACE = np.array([chr(code).isspace() for code in range(0x3002)])
 #: Characters whose runs are hashed at a time, unless one text has more.
 AT_ONCE = 300_000
+#: More than any run's words: two sentences, or some of fewer than 25 words and one more. So one number
+#: holds a run's first word and how many follow.
+LENGTHS = 1024
 #: Odd factors, one for each part of a run's hash.
 FACTORS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 
@@ -114,16 +117,15 @@ def _table(texts: list[str], docs: list[tuple[int, int]]) -> pa.RecordBatch:
     first, last = _runs(bounds, text, 25)
     text, first, last = text[first], bounds[first], bounds[last + 1] - 1
     run, more = (_hash(codes, begins[first], ends[last], factor) for factor in FACTORS)
-    places = [(side - starts[text]).astype("i4") for side in (first, last)]
     doc, words = np.array(docs, "i8")[text].T
-    columns = [run, (more >> 32).astype("i4"), doc, words.astype("i4"), *places]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["run", "more", "doc", "words", "first", "last"])
+    columns = [run, (more >> 32).astype("i4"), doc, words.astype("i4"), (first - starts[text]) * LENGTHS + last - first]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["run", "more", "doc", "words", "span"])
 
 
 def _hashed_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(run, more, doc, words, first, last) for every run of the batches' (doc, words, text).
+    """(run, more, doc, words, span) for every run of the batches' (doc, words, text).
 
-    run and more are the parts of its hash, first and last the places of its first and last word.
+    run and more are the parts of its hash, span its place in the text (see ``LENGTHS``).
     """
     for batch in batches:
         texts, docs, held = [], [], 0
@@ -150,7 +152,8 @@ def _cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
         at[0] = 0
         kept = np.ones(len(at) - 1, bool)
         for span in covered:
-            kept[span["first"] : span["last"] + 1] = False
+            first, more = divmod(span, LENGTHS)
+            kept[first : first + more + 1] = False
         edges = at[np.flatnonzero(np.diff(kept, prepend=False, append=False))]
         return "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
 
@@ -168,16 +171,16 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     words = F.shiftright(F.xxhash64("text"), 32).cast("int")
     doc = F.coalesce("doc_id", F.xxhash64("text"))
     texts = docs.where(F.length("text") > 0).select(doc.alias("doc"), words.alias("words"), "text")
-    hashed = texts.mapInArrow(_hashed_runs, "run long, more int, doc long, words int, first int, last int")
+    hashed = texts.mapInArrow(_hashed_runs, "run long, more int, doc long, words int, span long")
     often = stored(hashed.groupBy("run").count().where("count > 1").select("run"), "repeated-runs")
     places = stored(hashed.join(often, "run", "left_semi"), "run-places")
-    place = F.struct("doc", "words", "first")
+    place = F.struct("doc", "words", "span")
     kept = places.groupBy("run", "more").agg(F.min(place).alias("kept"))
     later = (
         places.join(kept, ["run", "more"])
         .where(place != F.col("kept"))
         .groupBy(F.col("doc").alias("_doc"), F.col("words").alias("_words"))
-        .agg(F.collect_set(F.struct("first", "last")).alias("_spans"))
+        .agg(F.collect_set("span").alias("_spans"))
     )
     cut = F.pandas_udf(_cut, "string")
     spans = stored(later, "repeated-spans")

@@ -245,7 +245,8 @@ def test_runs_of_many_texts_are_handed_on_in_small_batches():
     assert max(b.num_rows for b in out) < sum(b.num_rows for b in out) / 3
     docs_of, spans = defaultdict(set), defaultdict(set)
     for r in (r for b in out for r in b.to_pylist()):
-        text = " ".join(texts[r["doc"]].split()[r["first"] : r["last"] + 1])
+        first, more = divmod(r["span"], repeated_spans.LENGTHS)
+        text = " ".join(texts[r["doc"]].split()[first : first + more + 1])
         docs_of[r["run"], r["more"]].add(text)
         spans[text].add(r["doc"])
     assert all(len(found) == 1 for found in docs_of.values()) and len(docs_of) == len(spans)
