@@ -27,6 +27,14 @@ def test_carried_days_are_made_where_their_month_is_written(spark):
     assert averages.where("account = 0 AND day = '2024-03-03'").first()["average"] == 14 / 3
 
 
+def test_large_months_are_dealt_to_tasks_that_hold_their_rows_in_memory(spark):
+    log = spark.createDataFrame([(1, dt.datetime(2024, 1, 5), "20240105", 2.0)], "account bigint, time timestamp_ntz, ymd string, balance double")
+    sizes = {"month_rows": 6_000_000, "months": 2}
+    closing = daily_closing(log, "account", "time", ["balance"], F.lit("2024-02-29").cast("date"), **sizes)
+    averages = month_to_date_average(closing, "account", "balance", **sizes)
+    assert closing.rdd.getNumPartitions() == averages.rdd.getNumPartitions() >= 8
+
+
 def test_image_keys_are_made_before_days_are_carried(spark):
     log = spark.createDataFrame([(1, dt.datetime(2024, 1, 5), "20240105", 2.0)], "account bigint, time timestamp_ntz, ymd string, balance double")
     closing = daily_closing(log, "account", "time", ["balance"], F.lit("2024-01-31").cast("date"), image_key="image")
