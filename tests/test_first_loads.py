@@ -2,6 +2,7 @@
 
 import copy
 import datetime as dt
+import time
 
 import pytest
 
@@ -52,3 +53,20 @@ def test_a_bad_sink_raises_before_any_write(spark, tmp_path, wrong):
     with pytest.raises(ValueError):
         declarative.run(spark, spec)
     assert not (tmp_path / "out").exists()
+
+
+def test_a_load_leaves_no_shuffle_files(spark, tmp_path):
+    def shuffles():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {files.apply(i).getName() for i in range(files.size())} if files.size() else set()
+
+    logs = bank.BankLogs(**{name: spark.createDataFrame([], ddl) for name, ddl in bank.LOG_SCHEMAS.items()})
+    codes = [(f"T{i}", "a type", dt.datetime(2024, 1, 1 + i), f"2024010{1 + i}") for i in range(5)]
+    logs = logs.with_log("branch_type_log", spark.createDataFrame(codes, bank.LOG_SCHEMAS["branch_type_log"]))
+    earlier = shuffles()
+    bank.build_tables(spark, logs, str(tmp_path), ["branch_types_dim"])
+    until = time.monotonic() + 20
+    while left := {name for name in shuffles() - earlier if name.startswith("shuffle_")}:
+        assert time.monotonic() < until, left
+        time.sleep(0.2)
+    assert bank.read_stored(spark, str(tmp_path), "branch_types_dim").count() == 5
